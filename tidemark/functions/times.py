@@ -54,20 +54,18 @@ def iso_to_utc(text: Column) -> Column:
     """ISO-8601 text to naive UTC, applying its offset (Z or none means UTC).
 
     NULL when the text does not follow the pattern or names an impossible
-    date or time (month 13, February 30, hour 24)."""
-    date_part = F.regexp_extract(text, ISO_DATETIME, 1)
-    time_part = F.regexp_extract(text, ISO_DATETIME, 2)
-    zone = F.regexp_extract(text, ISO_DATETIME, 3)
-    local = F.concat(
-        date_part, F.lit(" "), F.when(time_part == "", F.lit("00:00")).otherwise(time_part)
-    ).try_cast("timestamp_ntz")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
-        sign
-        * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
+    date or time (month 13, February 30, hour 24). The pattern is checked once;
+    the text, with midnight added when it has no time and Z when it has no
+    zone, is then read as an instant by Spark's own timestamp cast, and the
+    instant's epoch microseconds give the naive UTC value, whatever the session
+    time zone."""
+    has_time = F.substring(text, 11, 1).isin("T", " ")
+    full = F.when(has_time, text).otherwise(
+        F.concat(F.substring(text, 1, 10), F.lit("T00:00"), F.substring(text, 11, 6))
     )
-    matched = text.rlike(ISO_DATETIME)
-    return F.when(matched & local.isNotNull(), F.timestamp_add("MINUTE", -offset_minutes, local))
+    zoned = (F.substring(full, -1, 1) == "Z") | F.substring(full, -6, 1).isin("+", "-")
+    instant = F.when(zoned, full).otherwise(F.concat(full, F.lit("Z"))).try_cast("timestamp")
+    return F.when(text.rlike(ISO_DATETIME), from_epoch_us(F.unix_micros(instant)))
 
 
 def iso_utc_text(ts: Column) -> Column:

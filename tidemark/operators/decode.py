@@ -49,7 +49,6 @@ _STRING = "STRING"
 _NULL = "VOID"
 
 _DIGITS = r"^[+-]?[0-9]+$"
-_OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
 
 
 def raw_table_of(topic: Column, specs: tuple[TableSpec, ...] = SHOP_TABLES) -> Column:
@@ -76,7 +75,8 @@ def parse_object(value: Column) -> Column:
     """The message value as a VARIANT when it is UTF-8 text holding one JSON
     object, else NULL."""
     text = value.cast("string")
-    looks_like_object = F.is_valid_utf8(text) & text.rlike(_OBJECT_TEXT)
+    core = F.btrim(text, F.lit(" \t\n\r"))
+    looks_like_object = F.is_valid_utf8(text) & core.startswith("{") & core.endswith("}")
     return F.when(looks_like_object, F.try_parse_json(text))
 
 
@@ -93,17 +93,26 @@ def _fields_type(specs: tuple[TableSpec, ...]) -> str:
     return "struct<" + ", ".join(f"`{n}`: variant" for n in _field_names(specs)) + ">"
 
 
-def _kind(field: Column) -> Column:
-    return F.schema_of_variant(field)
+def _kind_col(name: str) -> str:
+    return f"_k{name}"
 
 
-def _present(field: Column) -> Column:
+def _kind(name: str) -> Column:
+    """JSON type of a field: SQL NULL when missing, 'VOID' for JSON null."""
+    return F.col(_kind_col(name))
+
+
+def _field(name: str) -> Column:
+    return F.col("_f").getField(name)
+
+
+def _present(name: str) -> Column:
     """Present in the object and not JSON null."""
-    return field.isNotNull() & (_kind(field) != _NULL)
+    return _kind(name).isNotNull() & (_kind(name) != _NULL)
 
 
-def _is_number(field: Column) -> Column:
-    kind = _kind(field)
+def _is_number(name: str) -> Column:
+    kind = _kind(name)
     return (kind == _INTEGER) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
 
 
@@ -115,78 +124,105 @@ def _as_text(field: Column) -> Column:
     return F.try_variant_get(field, "$", "string")
 
 
-def _number_as_micros(field: Column) -> Column:
-    return F.when(_kind(field) == _INTEGER, _as_bigint(field)).otherwise(
+def _source_time(name: str) -> Column:
+    """A declared time field: ISO-8601 text or epoch microseconds, to naive UTC."""
+    field = _field(name)
+    micros = F.when(_kind(name) == _INTEGER, _as_bigint(field)).otherwise(
         F.try_variant_get(field, "$", "double").cast("bigint")
     )
-
-
-def source_time(field: Column) -> Column:
-    """A declared time field: ISO-8601 text or epoch microseconds, to naive UTC."""
-    return F.when(_is_number(field), times.from_epoch_us(_number_as_micros(field))).when(
-        _kind(field) == _STRING, times.iso_to_utc(_as_text(field))
+    return F.when(_is_number(name), times.from_epoch_us(micros)).when(
+        _kind(name) == _STRING, times.iso_to_utc(_as_text(field))
     )
 
 
-def _good_time(field: Column) -> Column:
-    return ~_present(field) | source_time(field).isNotNull()
-
+def _epoch_ms(name: str) -> Column:
+    value = _as_bigint(_field(name))
+    return F.when((_kind(name) == _INTEGER) & times.epoch_ms_in_range(value), value)
 
-def _good_ms(field: Column) -> Column:
-    ok = (_kind(field) == _INTEGER) & times.epoch_ms_in_range(_as_bigint(field))
-    return ~_present(field) | F.coalesce(ok, F.lit(False))
 
-
-def lsn_value(field: Column) -> Column:
+def _lsn(name: str) -> Column:
     """The LSN from a JSON integer or a signed digit string."""
-    text = _as_text(field)
+    text = _as_text(_field(name))
     from_text = F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
-    return F.when(_kind(field) == _INTEGER, _as_bigint(field)).when(
-        _kind(field) == _STRING, from_text
+    return F.when(_kind(name) == _INTEGER, _as_bigint(_field(name))).when(
+        _kind(name) == _STRING, from_text
     )
 
 
-def _reason(spec: TableSpec, f: Column) -> Column:
-    def fld(name: str) -> Column:
-        return f.getField(name)
+def _value_col(name: str) -> str:
+    return f"_v{name}"
+
+
+def _all(conditions: list[Column]) -> Column:
+    out = F.lit(True)
+    for c in conditions:
+        out = out & F.coalesce(c, F.lit(False))
+    return out
 
-    times_ok = [_good_time(fld(c)) for c, k in spec.columns if k == TIME]
-    times_ok += [_good_ms(fld("__ts_ms")), _good_ms(fld("__source_ts_ms"))]
-    lsn_ok = ~_present(fld("__source_lsn")) | lsn_value(fld("__source_lsn")).isNotNull()
+
+def _reason(spec: TableSpec) -> Column:
+    def ok_time(name: str) -> Column:
+        return ~_present(name) | F.col(_value_col(name)).isNotNull()
+
+    times_ok = [ok_time(c) for c, k in spec.columns if k == TIME]
+    times_ok += [ok_time("__ts_ms"), ok_time("__source_ts_ms")]
     types_ok = [
-        ~_present(fld(c)) | (_kind(fld(c)) == (_INTEGER if k == LONG else _STRING))
+        ~_present(c) | (_kind(c) == (_INTEGER if k == LONG else _STRING))
         for c, k in spec.columns
         if k in (LONG, TEXT)
     ]
-    types_ok.append(~_present(fld("__op")) | (_kind(fld("__op")) == _STRING))
+    types_ok.append(~_present("__op") | (_kind("__op") == _STRING))
     return (
         F.when(~_all(times_ok), F.lit(BAD_TIMESTAMP))
-        .when(~lsn_ok, F.lit(BAD_LSN))
+        .when(~ok_time("__source_lsn"), F.lit(BAD_LSN))
         .when(~_all(types_ok), F.lit(BAD_TYPE))
         .otherwise(F.lit(ACCEPTED))
     )
 
 
-def _all(conditions: list[Column]) -> Column:
-    out = F.lit(True)
-    for c in conditions:
-        out = out & F.coalesce(c, F.lit(False))
-    return out
-
-
 def classify(messages: DataFrame, specs: tuple[TableSpec, ...] = SHOP_TABLES) -> DataFrame:
-    """Add ``raw_table``, the parsed fields ``_f`` and the ``_status`` of each message."""
-    routed = messages.withColumn("raw_table", raw_table_of(F.col("topic"), specs))
+    """Add ``raw_table``, the parsed fields and the ``_status`` of each message.
+
+    Work is staged in projections (parse, then each field's JSON type, then
+    each field's typed value, then the status) so that every field is probed
+    once and the generated code stays small."""
+    names = _field_names(specs)
+    time_fields = sorted({c for s in specs for c, k in s.columns if k == TIME})
     payload = parse_object(F.col("value"))
-    parsed = routed.withColumn(
-        "_f", F.try_variant_get(payload, "$", _fields_type(specs))
-    ).withColumn("_is_object", payload.isNotNull())
+    parsed = _stage(
+        messages,
+        raw_table_of(F.col("topic"), specs).alias("raw_table"),
+        F.try_variant_get(payload, "$", _fields_type(specs)).alias("_f"),
+    )
+    typed = parsed.select(
+        "*",
+        F.col("_f").isNotNull().alias("_is_object"),
+        *[F.schema_of_variant(_field(n)).alias(_kind_col(n)) for n in names],
+    )
+    values = _stage(
+        typed,
+        *[_source_time(n).alias(_value_col(n)) for n in time_fields],
+        _epoch_ms("__ts_ms").alias(_value_col("__ts_ms")),
+        _epoch_ms("__source_ts_ms").alias(_value_col("__source_ts_ms")),
+        _lsn("__source_lsn").alias(_value_col("__source_lsn")),
+    )
     status = F.when(F.col("raw_table").isNull(), F.lit(UNMAPPED)).when(
         F.col("value").isNull(), F.lit(TOMBSTONE)
     ).when(~F.col("_is_object"), F.lit(BAD_JSON))
     for spec in specs:
-        status = status.when(F.col("raw_table") == spec.raw_table, _reason(spec, F.col("_f")))
-    return parsed.withColumn("_status", status)
+        status = status.when(F.col("raw_table") == spec.raw_table, _reason(spec))
+    return _stage(values, status.alias("_status"))
+
+
+def _stage(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The columns are produced by a one-element generator, which the optimizer
+    cannot merge with the projections and filters above it. Without this, a
+    filter on a late stage (say, the status) is rewritten in terms of the raw
+    value and repeats the JSON parse in every branch, which both wastes work
+    and overflows the generated code."""
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def split_dead_letters(
@@ -218,28 +254,25 @@ def _now(now: dt.datetime | Column | None) -> Column:
 
 
 def decoded_columns(spec: TableSpec, now: dt.datetime | Column | None = None) -> list[Column]:
-    """Typed source columns and capture metadata of accepted messages."""
-    f = F.col("_f")
+    """Typed source columns and capture metadata of classified messages."""
     cols = []
     for name, kind in spec.columns:
-        field = f.getField(name)
         if kind == LONG:
-            cols.append(_as_bigint(field).alias(name))
+            cols.append(_as_bigint(_field(name)).alias(name))
         elif kind == TEXT:
-            cols.append(_as_text(field).alias(name))
+            cols.append(_as_text(_field(name)).alias(name))
         else:
-            cols.append(source_time(field).alias(name))
-    op = _as_text(f.getField("__op"))
-    event_ts = times.from_epoch_ms(_as_bigint(f.getField("__ts_ms")))
-    source_ts = times.from_epoch_ms(_as_bigint(f.getField("__source_ts_ms")))
-    deleted_flag = f.getField("__deleted")
-    deleted_text = F.when(_kind(deleted_flag) == _STRING, _as_text(deleted_flag))
+            cols.append(F.col(_value_col(name)).alias(name))
+    op = _as_text(_field("__op"))
+    event_ts = times.from_epoch_ms(F.col(_value_col("__ts_ms")))
+    source_ts = times.from_epoch_ms(F.col(_value_col("__source_ts_ms")))
+    deleted_text = F.when(_kind("__deleted") == _STRING, _as_text(_field("__deleted")))
     clock = _now(now)
     cols += [
         op.alias("_op"),
         event_ts.alias("_event_ts"),
         F.coalesce(source_ts, event_ts, clock).alias("_source_ts"),
-        lsn_value(f.getField("__source_lsn")).alias("_source_lsn"),
+        F.col(_value_col("__source_lsn")).alias("_source_lsn"),
         (F.coalesce(deleted_text == "true", F.lit(False)) | F.coalesce(op == "d", F.lit(False))).alias(
             "_deleted"
         ),
