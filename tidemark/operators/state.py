@@ -22,7 +22,7 @@ APPLY = "apply"
 
 
 # Columns that never break ties: the ranking keys themselves and the commit time.
-_NOT_TIE_BREAKERS = ("_event_ts", "_ingested_at", "_source_ts_day")
+_NOT_TIE_BREAKERS = ("_event_ts", "_ingested_at", "_source_ts_day", "_topic", "_partition", "_offset")
 
 
 def tie_breakers(columns: list[str], key: str, order: str) -> list[str]:

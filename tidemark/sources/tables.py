@@ -56,7 +56,9 @@ def create_raw_tables(
 
     Safe to repeat: existing tables are left alone. Returns the qualified names.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    spark.sql(
+        f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location.rstrip('/')}/_catalog'"
+    )
     names = []
     for spec in specs:
         columns = ", ".join(

@@ -33,6 +33,13 @@ METADATA_FIELDS = [
 # The raw tables' day partition column, the UTC date of _source_ts.
 DAY_COLUMN = "_source_ts_day"
 
+# Message coordinates that the ingest job stores with each landed change.
+PROVENANCE_FIELDS = [
+    T.StructField("_topic", T.StringType()),
+    T.StructField("_partition", T.IntegerType()),
+    T.StructField("_offset", T.LongType()),
+]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -54,7 +61,11 @@ class TableSpec:
         return T.StructType(self.source_schema().fields + METADATA_FIELDS)
 
     def partitioned_schema(self) -> T.StructType:
-        return T.StructType(self.raw_schema().fields + [T.StructField(DAY_COLUMN, T.DateType())])
+        """Stored layout of a landed raw table: raw columns, message
+        coordinates, then the day partition column."""
+        return T.StructType(
+            self.raw_schema().fields + PROVENANCE_FIELDS + [T.StructField(DAY_COLUMN, T.DateType())]
+        )
 
 
 CUSTOMERS = TableSpec(
