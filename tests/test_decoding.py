@@ -7,7 +7,7 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 from message_model import decode as model_decode
 from message_model import status as model_status
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 
 from tidemark.operators import live
 from tidemark.plans import live_views as lv

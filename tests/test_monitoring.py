@@ -9,7 +9,7 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 
 from tidemark.operators import quality
 from tidemark.plans import monitoring as mon

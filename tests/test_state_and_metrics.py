@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 
 from tidemark.plans import current_state as cs
 from tidemark.plans import metric_tables as mt

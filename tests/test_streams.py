@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, duck
+from helpers import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from tidemark.operators import decode, feed, metrics, state

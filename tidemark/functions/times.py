@@ -60,11 +60,15 @@ def iso_to_utc(text: Column) -> Column:
     instant's epoch microseconds give the naive UTC value, whatever the session
     time zone."""
     has_time = F.substring(text, 11, 1).isin("T", " ")
-    full = F.when(has_time, text).otherwise(
+    zoned = F.when(
+        has_time, (F.substring(text, -1, 1) == "Z") | F.substring(text, -6, 1).isin("+", "-")
+    ).otherwise(F.length(text) > 10)
+    with_time = F.when(has_time, text).otherwise(
         F.concat(F.substring(text, 1, 10), F.lit("T00:00"), F.substring(text, 11, 6))
     )
-    zoned = (F.substring(full, -1, 1) == "Z") | F.substring(full, -6, 1).isin("+", "-")
-    instant = F.when(zoned, full).otherwise(F.concat(full, F.lit("Z"))).try_cast("timestamp")
+    instant = F.concat(with_time, F.when(zoned, F.lit("")).otherwise(F.lit("Z"))).try_cast(
+        "timestamp"
+    )
     return F.when(text.rlike(ISO_DATETIME), from_epoch_us(F.unix_micros(instant)))
 
 

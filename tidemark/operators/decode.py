@@ -124,29 +124,52 @@ def _as_text(field: Column) -> Column:
     return F.try_variant_get(field, "$", "string")
 
 
+def _text_col(name: str) -> str:
+    return f"_s{name}"
+
+
+def _int_col(name: str) -> str:
+    return f"_i{name}"
+
+
+def _num_col(name: str) -> str:
+    return f"_n{name}"
+
+
+def _extractions(time_fields: list[str]) -> list[Column]:
+    """Each probed field read once, as text, integer or other number by its
+    JSON type, so later expressions only refer to plain columns."""
+    cols = []
+    for name in time_fields + ["__source_lsn"]:
+        cols.append(F.when(_kind(name) == _STRING, _as_text(_field(name))).alias(_text_col(name)))
+    for name in time_fields + ["__ts_ms", "__source_ts_ms", "__source_lsn"]:
+        cols.append(F.when(_kind(name) == _INTEGER, _as_bigint(_field(name))).alias(_int_col(name)))
+    for name in time_fields:
+        other_number = _is_number(name) & (_kind(name) != _INTEGER)
+        cols.append(
+            F.when(other_number, F.try_variant_get(_field(name), "$", "double")).alias(_num_col(name))
+        )
+    return cols
+
+
 def _source_time(name: str) -> Column:
     """A declared time field: ISO-8601 text or epoch microseconds, to naive UTC."""
-    field = _field(name)
-    micros = F.when(_kind(name) == _INTEGER, _as_bigint(field)).otherwise(
-        F.try_variant_get(field, "$", "double").cast("bigint")
-    )
+    micros = F.coalesce(F.col(_int_col(name)), F.col(_num_col(name)).cast("bigint"))
     return F.when(_is_number(name), times.from_epoch_us(micros)).when(
-        _kind(name) == _STRING, times.iso_to_utc(_as_text(field))
+        _kind(name) == _STRING, times.iso_to_utc(F.col(_text_col(name)))
     )
 
 
 def _epoch_ms(name: str) -> Column:
-    value = _as_bigint(_field(name))
-    return F.when((_kind(name) == _INTEGER) & times.epoch_ms_in_range(value), value)
+    value = F.col(_int_col(name))
+    return F.when(times.epoch_ms_in_range(value), value)
 
 
 def _lsn(name: str) -> Column:
     """The LSN from a JSON integer or a signed digit string."""
-    text = _as_text(_field(name))
+    text = F.col(_text_col(name))
     from_text = F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
-    return F.when(_kind(name) == _INTEGER, _as_bigint(_field(name))).when(
-        _kind(name) == _STRING, from_text
-    )
+    return F.coalesce(F.col(_int_col(name)), from_text)
 
 
 def _value_col(name: str) -> str:
@@ -199,8 +222,9 @@ def classify(messages: DataFrame, specs: tuple[TableSpec, ...] = SHOP_TABLES) ->
         F.col("_f").isNotNull().alias("_is_object"),
         *[F.schema_of_variant(_field(n)).alias(_kind_col(n)) for n in names],
     )
-    values = _stage(
-        typed,
+    extracted = _stage(typed, *_extractions(time_fields))
+    values = extracted.select(
+        "*",
         *[_source_time(n).alias(_value_col(n)) for n in time_fields],
         _epoch_ms("__ts_ms").alias(_value_col("__ts_ms")),
         _epoch_ms("__source_ts_ms").alias(_value_col("__source_ts_ms")),
