@@ -49,10 +49,23 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     )
 
 
-def _count(df: DataFrame, rule: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(rule).alias("rule"), "violations"
+def orphan_count(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """One row: the number of child rows whose non-NULL reference matches no
+    parent. Child rows are first counted per reference (partial aggregation
+    collapses a hot key before the shuffle), so the anti-join sees one row per
+    distinct reference however skewed the references are."""
+    per_key = (
+        child.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("_ref"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
+    keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    orphans = per_key.join(keys, per_key["_ref"] == keys["_parent_key"], "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("violations"))
+
+
+def _orphan_rule(child: DataFrame, column: str, parent: DataFrame, field: str, rule: str) -> DataFrame:
+    return orphan_count(child, column, parent, field).select(F.lit(rule).alias("rule"), "violations")
 
 
 def _rows_sharing(df: DataFrame, column: str, rule: str) -> DataFrame:
@@ -111,16 +124,9 @@ def check_source_constraints(
         )
     parts.append(_rows_sharing(customers, "email", "unique_customers_email"))
     parts.append(_rows_sharing(products, "sku", "unique_products_sku"))
+    parts.append(_orphan_rule(orders, "customer_id", customers, "id", "fk_orders_customer_id"))
+    parts.append(_orphan_rule(order_items, "order_id", orders, "id", "fk_order_items_order_id"))
     parts.append(
-        _count(check_relationships(orders, "customer_id", customers, "id"), "fk_orders_customer_id")
-    )
-    parts.append(
-        _count(check_relationships(order_items, "order_id", orders, "id"), "fk_order_items_order_id")
-    )
-    parts.append(
-        _count(
-            check_relationships(order_items, "product_id", products, "id"),
-            "fk_order_items_product_id",
-        )
+        _orphan_rule(order_items, "product_id", products, "id", "fk_order_items_product_id")
     )
     return reduce(DataFrame.unionByName, parts)

@@ -49,18 +49,30 @@ def _ranking(order: str, deletes: str, ties: list[str]) -> list[Column]:
 
 
 def latest_by_key(
-    raw: DataFrame, key: str = "id", order: str = "_source_lsn", deletes: str = IGNORE
+    raw: DataFrame,
+    key: str = "id",
+    order: str = "_source_lsn",
+    deletes: str = IGNORE,
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """The winning change per key, all raw columns kept.
+    """The winning change per key.
 
     Rows with a NULL ``_op`` never count. With ``deletes="ignore"`` delete
     changes are dropped first; with ``"apply"`` they compete and a key whose
     winner is a delete disappears. NULL keys form one group, NULL LSNs rank
     lowest, equal LSNs go to the later ``_event_ts``. Replaying or reordering
     input rows never changes the result.
+
+    All raw columns are kept unless ``keep`` names the source columns wanted
+    besides the key and ranking columns; then only those are read (so the scan
+    prunes the rest) and they alone settle exact ties, which gives the same
+    values as settling them over every column, because stored source columns
+    precede the metadata ones.
     """
     if deletes not in (IGNORE, APPLY):
         raise ValueError(f"deletes must be {IGNORE!r} or {APPLY!r}, not {deletes!r}")
+    if keep is not None:
+        raw = raw.select(key, *keep, "_op", order, "_event_ts")
     if deletes == IGNORE:
         live = raw.where(F.col("_op") != "d")
     else:
@@ -81,7 +93,8 @@ def usd(cents: Column) -> Column:
 def cleaned_orders(orders_raw: DataFrame, deletes: str = IGNORE) -> DataFrame:
     """Current orders: id, customer_id, status, total_cents, total_usd,
     created_at, _source_lsn and last_updated (the winner's capture time)."""
-    return latest_by_key(orders_raw, deletes=deletes).select(
+    kept = ["customer_id", "status", "total_cents", "created_at"]
+    return latest_by_key(orders_raw, deletes=deletes, keep=kept).select(
         "id",
         "customer_id",
         "status",
@@ -95,7 +108,8 @@ def cleaned_orders(orders_raw: DataFrame, deletes: str = IGNORE) -> DataFrame:
 
 def cleaned_customers(customers_raw: DataFrame, deletes: str = IGNORE) -> DataFrame:
     """Current customers: id, name, email, city, created_at, _source_lsn, last_updated."""
-    return latest_by_key(customers_raw, deletes=deletes).select(
+    kept = ["name", "email", "city", "created_at"]
+    return latest_by_key(customers_raw, deletes=deletes, keep=kept).select(
         "id",
         "name",
         "email",
@@ -108,14 +122,16 @@ def cleaned_customers(customers_raw: DataFrame, deletes: str = IGNORE) -> DataFr
 
 def current_products(products_raw: DataFrame, deletes: str = IGNORE) -> DataFrame:
     """Current products: id, sku, name, category, price_cents, _source_lsn."""
-    return latest_by_key(products_raw, deletes=deletes).select(
+    kept = ["sku", "name", "category", "price_cents"]
+    return latest_by_key(products_raw, deletes=deletes, keep=kept).select(
         "id", "sku", "name", "category", "price_cents", "_source_lsn"
     )
 
 
 def current_order_items(order_items_raw: DataFrame, deletes: str = IGNORE) -> DataFrame:
     """Current order lines: id, order_id, product_id, quantity, price_cents, _source_lsn."""
-    return latest_by_key(order_items_raw, deletes=deletes).select(
+    kept = ["order_id", "product_id", "quantity", "price_cents"]
+    return latest_by_key(order_items_raw, deletes=deletes, keep=kept).select(
         "id", "order_id", "product_id", "quantity", "price_cents", "_source_lsn"
     )
 
@@ -142,16 +158,25 @@ def merge_changes(
     """Upsert changes into state; equal to rebuilding from all changes.
 
     ``state_raw`` holds the stored winning change per key with raw columns (the
-    output of ``latest_by_key``); the union with the new changes is ranked once
-    more, so a late change with a lower LSN loses and a repeat changes nothing.
-    In ``"apply"`` mode the state must keep delete winners (see
-    ``latest_state_with_tombstones``) so that a later-arriving older update
+    output of ``latest_by_key``). Only keys that the changes touch are ranked
+    again, among their stored version and the new changes, so a late change
+    with a lower LSN loses and a repeat changes nothing; every other key passes
+    through an anti-join. When the set of touched keys is small (one
+    micro-batch), adaptive execution broadcasts it and the stored state is
+    never shuffled. In ``"apply"`` mode the state keeps delete winners (see
+    ``latest_state_with_tombstones``) so that an older change arriving late
     cannot revive a deleted key.
     """
-    merged = state_raw.unionByName(changes.select(*state_raw.columns))
+    changes = changes.select(*state_raw.columns)
+    touched = changes.select(F.col(key).alias("_touched")).distinct()
+    same_key = state_raw[key].eqNullSafe(touched["_touched"])
+    untouched = state_raw.join(touched, same_key, "left_anti")
+    contested = state_raw.join(touched, same_key, "left_semi").unionByName(changes)
     if deletes == IGNORE:
-        return latest_by_key(merged, key=key, deletes=IGNORE)
-    return latest_state_with_tombstones(merged, key=key)
+        winners = latest_by_key(contested, key=key, deletes=IGNORE)
+    else:
+        winners = latest_state_with_tombstones(contested, key=key)
+    return untouched.unionByName(winners.select(*state_raw.columns))
 
 
 def latest_state_with_tombstones(raw: DataFrame, key: str = "id") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import metrics, state
+from tidemark.operators import metrics, quality, state
 from tidemark.plans.common import load
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import materialize
@@ -110,11 +110,9 @@ def _check_frame(test: str, table: str, column: str, built: dict[str, DataFrame]
             .agg(F.count(F.lit(1)).alias("failures"))
         )
     else:
-        parents = built["customers"].select(F.col("id").alias("_pid"))
-        orphans = df.where(F.col(column).isNotNull()).join(
-            parents, df[column] == parents["_pid"], "left_anti"
+        failures = quality.orphan_count(df, column, built["customers"], "id").select(
+            F.col("violations").alias("failures")
         )
-        failures = orphans.agg(F.count(F.lit(1)).alias("failures"))
     return failures.select(F.lit(f"{test}_{table}_{column}").alias("step"), "failures")
 
 

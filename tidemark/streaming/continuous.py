@@ -69,7 +69,9 @@ class DailyRevenueStream:
         days = _date_of(new_state.join(touched, "id", "left_semi"))
         if old_state is not None:
             days = days.unionByName(_date_of(old_state.join(touched, "id", "left_semi")))
-        days = days.distinct()
+        # One row per calendar day the batch touched: bounded by the span of
+        # order dates, not by order volume, so it is broadcast to every task.
+        days = F.broadcast(days.distinct())
         current = state.orders_view(new_state)
         affected = current.join(
             days, F.to_date(current["created_at"]).eqNullSafe(days["date"]), "left_semi"
