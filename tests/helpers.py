@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return v
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -36,7 +36,12 @@ def normalize(rows) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+    def part(v):
+        if isinstance(v, float):
+            return (False, "float", f"{v:.9g}")
+        return (v is None, str(type(v)), str(v))
+
+    return tuple(part(v) for v in row)
 
 
 def assert_same_rows(actual, expected, ordered: bool = False):

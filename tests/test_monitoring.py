@@ -116,3 +116,10 @@ def test_latency_percentiles_within_rank_tolerance(spark, odd_dir):
             exact = math.ceil(p * len(lat))
             ranks = [i + 1 for i, x in enumerate(lat) if x == got]
             assert ranks and min(abs(k - exact) for k in ranks) <= max(0.01 * len(lat), 0) + 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_late_change_report_matches_sql(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    assert_same_rows(mon.late_change_report(spark, data_dir).collect(),
+                     duck(mon.LATE_CHANGE_REPORT_SQL, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from helpers import assert_same_rows, duck
 
 from tidemark.plans import current_state as cs
@@ -46,3 +47,28 @@ def test_approx_daily_buyers_within_tolerance(spark, odd_dir):
     for day, (orders, buyers) in exact.items():
         assert approx[day][0] == orders
         assert abs(approx[day][1] - buyers) <= max(1, 0.05 * buyers)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_stage_durations_match_sql(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    assert_same_rows(mt.stage_durations(spark, data_dir).collect(),
+                     duck(mt.STAGE_DURATIONS_SQL, data_dir), ordered=True)
+
+
+def test_status_spans_skip_repeated_status(spark):
+    import datetime as dt
+
+    from tidemark.operators import state
+
+    def at(minute):
+        return dt.datetime(2026, 1, 1, 0, minute)
+
+    rows = [(1, "pending", 10, "c", at(0)), (1, "pending", 10, "c", at(0)), (1, "pending", 11, "u", at(5)),
+            (1, "shipped", 12, "u", at(9)), (1, None, 13, "d", at(12))]
+    raw = spark.createDataFrame(
+        rows, "id long, status string, _source_lsn long, _op string, _source_ts timestamp_ntz"
+    ).withColumn("_event_ts", F.col("_source_ts"))
+    spans = state.status_spans(raw).orderBy("entered_at").collect()
+    assert [(r["status"], r["entered_at"], r["left_at"]) for r in spans] == [
+        ("pending", at(0), at(9)), ("shipped", at(9), None)]

@@ -186,3 +186,19 @@ def best_selling_products(products: DataFrame, n: int = 10) -> DataFrame:
 
 def top_cities(by_city: DataFrame, n: int = 10) -> DataFrame:
     return top_n(by_city, n, F.col("revenue_usd").desc_nulls_last(), F.col("city").asc_nulls_last())
+
+
+def stage_durations(spans: DataFrame) -> DataFrame:
+    """Per status and UTC day of entering it: orders that entered, orders that
+    have left it, and the mean and longest hours spent by those that left."""
+    hours = F.timestamp_diff("MICROSECOND", F.col("entered_at"), F.col("left_at")) / F.lit(3.6e9)
+    return (
+        spans.groupBy("status", F.to_date("entered_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("entered"),
+            F.count("left_at").alias("left"),
+            F.avg(hours).alias("avg_hours"),
+            F.max(hours).alias("max_hours"),
+        )
+        .orderBy(F.col("day").asc_nulls_last(), stage_rank(F.col("status")), F.col("status").asc_nulls_last())
+    )

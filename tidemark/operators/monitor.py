@@ -104,6 +104,26 @@ def source_freshness(
     )
 
 
+def late_change_report(
+    raw_tables: dict[str, DataFrame], late_after: dt.timedelta = dt.timedelta(hours=1)
+) -> DataFrame:
+    """Per raw table and UTC source day: changes, changes that landed more than
+    ``late_after`` after their source commit, and the mean and largest landing
+    delay in seconds (commit time minus source time)."""
+    parts = []
+    for name, df in raw_tables.items():
+        delay = F.timestamp_diff("MICROSECOND", F.col("_source_ts"), F.col("_ingested_at")) / F.lit(1e6)
+        parts.append(
+            df.groupBy(F.lit(name).alias("raw_table"), F.to_date("_source_ts").alias("day")).agg(
+                F.count(F.lit(1)).alias("changes"),
+                F.count_if(delay > late_after.total_seconds()).alias("late_changes"),
+                F.avg(delay).alias("avg_delay_seconds"),
+                F.max(delay).alias("max_delay_seconds"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def health_stats(
     lag: DataFrame, counters: DataFrame, commits: DataFrame, report: DataFrame | None = None
 ) -> DataFrame:

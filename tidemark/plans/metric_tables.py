@@ -182,3 +182,33 @@ FROM ({CLEANED_ORDERS_SQL}) o GROUP BY 1 ORDER BY 1 DESC NULLS LAST
 def approx_daily_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order date, exact order count and approximate distinct buyers."""
     return metrics.approx_daily_buyers(state.cleaned_orders(load(spark, data_dir, "orders_raw")))
+
+
+STAGE_DURATIONS_SQL = """
+WITH c AS (
+  SELECT id, status, _source_lsn, _event_ts, _source_ts FROM orders_raw
+  WHERE _op IN ('r', 'c', 'u') AND id IS NOT NULL AND _source_lsn IS NOT NULL
+), w AS (
+  SELECT *, lag(status) OVER o AS prev_status, row_number() OVER o AS rn FROM c
+  WINDOW o AS (PARTITION BY id ORDER BY _source_lsn, _event_ts NULLS FIRST, status NULLS FIRST)
+), s AS (
+  SELECT id, status, _source_ts AS entered_at, _source_lsn, _event_ts FROM w
+  WHERE rn = 1 OR prev_status IS DISTINCT FROM status
+), spans AS (
+  SELECT id, status, entered_at,
+         lead(entered_at) OVER (PARTITION BY id ORDER BY _source_lsn, _event_ts NULLS FIRST, status NULLS FIRST) AS left_at
+  FROM s
+)
+SELECT status, CAST(entered_at AS DATE) AS day, count(*) AS entered, count(left_at) AS "left",
+       avg(date_diff('microsecond', entered_at, left_at) / 3.6e9) AS avg_hours,
+       max(date_diff('microsecond', entered_at, left_at) / 3.6e9) AS max_hours
+FROM spans GROUP BY 1, 2
+ORDER BY day NULLS LAST, CASE status WHEN 'pending' THEN 0 WHEN 'processing' THEN 1 WHEN 'shipped' THEN 2
+         WHEN 'delivered' THEN 3 ELSE 4 END, status NULLS LAST
+"""
+
+
+def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per status and day entered: orders entering, leaving, and hours spent,
+    from the order change log."""
+    return metrics.stage_durations(state.status_spans(load(spark, data_dir, "orders_raw")))

@@ -293,3 +293,19 @@ def check_source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         state.current_order_items(load(spark, data_dir, "order_items_raw")),
     )
 
+
+
+LATE_CHANGE_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS raw_table, CAST(_source_ts AS DATE) AS day, count(*) AS changes,
+        count(*) FILTER (WHERE date_diff('microsecond', _source_ts, _ingested_at) / 1e6 > 3600) AS late_changes,
+        avg(date_diff('microsecond', _source_ts, _ingested_at) / 1e6) AS avg_delay_seconds,
+        max(date_diff('microsecond', _source_ts, _ingested_at) / 1e6) AS max_delay_seconds
+        FROM {t} GROUP BY 2"""
+    for t in RAW_TABLES
+)
+
+
+def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table and source day: changes landed more than an hour late,
+    with mean and largest landing delay (the signature of consumer outages)."""
+    return monitor.late_change_report(_raw_tables(spark, data_dir))
