@@ -73,7 +73,7 @@ def test_order_state_stream_equals_rebuild(spark, odd_dir, tmp_path, deletes):
     job = continuous.OrderStateStream(StateStore(spark, f"{root}/state", deletes=deletes), f"{root}/ck")
     changes = table_stream(spark, str(tmp_path), ORDERS.raw_schema(), max_files_per_trigger=1)
     job.start(changes, DRAIN).awaitTermination()
-    assert len(job.store.versions()) == 4
+    assert job.store.versions() == [1, 2, 3]  # four batches ran; the oldest version was dropped
     raw = spark.read.parquet(f"{odd_dir}/orders_raw.parquet")
     assert_same_rows(job.current_orders().collect(), state.cleaned_orders(raw, deletes=deletes).collect())
 

@@ -65,15 +65,26 @@ def change_volume_by_day(raw_tables: dict[str, DataFrame]) -> DataFrame:
 
 def replay_duplicates_report(raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Per raw table: all rows, distinct rows, and distinct changes (rows
-    distinct over every column except the commit time). NULLs compare equal."""
+    distinct over every column except the commit time). NULLs compare equal.
+
+    One aggregation per table: rows are grouped by every column except the
+    commit time, so a group is one distinct change and its distinct commit
+    times are its distinct rows; copies collapse in the partial aggregation
+    before the single shuffle."""
     parts = []
     for name, df in raw_tables.items():
-        rows = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        changes = df.drop("_ingested_at").distinct().agg(F.count(F.lit(1)).alias("distinct_changes"))
+        change_columns = [c for c in df.columns if c != "_ingested_at"]
+        commit = F.col("_ingested_at")
+        groups = df.groupBy(*change_columns).agg(
+            F.count(F.lit(1)).alias("_n"),
+            (F.count_distinct(commit) + F.max(F.when(commit.isNull(), 1).otherwise(0))).alias("_d"),
+        )
         parts.append(
-            rows.crossJoin(distinct_rows).crossJoin(changes).select(
-                F.lit(name).alias("raw_table"), "rows", "distinct_rows", "distinct_changes"
+            groups.agg(
+                F.lit(name).alias("raw_table"),
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+                F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+                F.count(F.lit(1)).alias("distinct_changes"),
             )
         )
     return reduce(DataFrame.unionByName, parts)

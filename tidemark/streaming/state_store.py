@@ -13,7 +13,7 @@ late cannot bring a deleted key back.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ class StateStore:
     root: str
     deletes: str = state.IGNORE
     key: str = "id"
+    keep: int = 3
+    """Versions kept: older versions this store wrote itself are removed."""
+    _written: list[int] = field(default_factory=list, repr=False)
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, deletes: str = state.IGNORE) -> "StateStore":
@@ -71,8 +74,22 @@ class StateStore:
     def write_version(self, version: int, rows: DataFrame) -> DataFrame:
         path = self.version_path(version)
         rows.write.mode("overwrite").parquet(path)
+        if version not in self._written:
+            self._written.append(version)
+        self._drop_old_versions()
         return self.spark.read.parquet(path)
 
+    def _drop_old_versions(self) -> None:
+        """Remove versions written by this store beyond the newest ``keep``
+        (a retried batch needs only the version before it)."""
+        if len(self._written) <= self.keep:
+            return
+        _, fs = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        for version in sorted(self._written)[: -self.keep]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.version_path(version)), True)
+            self._written.remove(version)
+
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self.version_path(version))
 
