@@ -8,6 +8,8 @@ are partitioned by ``_source_ts_day`` so that day-range scans prune partitions.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,8 +100,34 @@ def export_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+def append_raw(changes: DataFrame, path: str) -> None:
+    """Append decoded changes to a batch-written raw table, one atomic job,
+    partitioned by source day; an empty batch writes nothing. (Tables fed by
+    the streaming ingest must only be written by it: its commit log decides
+    which files exist.)"""
+    if changes.isEmpty():
+        return
+    out = changes if DAY_COLUMN in changes.columns else with_source_day(changes)
+    out.write.mode("append").partitionBy(DAY_COLUMN).parquet(path)
+
+
 def run_sql(spark: SparkSession, sql: str, views: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run ad-hoc Spark SQL over the given tables, registered as temp views."""
     for name, df in (views or {}).items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def collect_with_limit(df: DataFrame, seconds: float) -> list:
+    """Collect a (small) ad-hoc result, cancelling its Spark jobs when they run
+    longer than ``seconds``; raises when cancelled."""
+    spark = df.sparkSession
+    tag = f"tidemark-sql-{uuid.uuid4().hex}"
+    spark.addTag(tag)
+    timer = threading.Timer(seconds, spark.interruptTag, args=(tag,))
+    timer.start()
+    try:
+        return df.collect()
+    finally:
+        timer.cancel()
+        spark.removeTag(tag)
