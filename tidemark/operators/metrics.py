@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 from tidemark.specs import STAGES
 
+# Relative standard deviation of the distinct-buyer sketches: 2^13 registers,
+# about 1.15% standard error, so a 5% error is more than four standard errors
+# away, at half the sketch size (and merge cost) of 2^14 registers.
+BUYER_RSD = 0.015
+
 
 def _usd_sum(cents: str) -> Column:
     return F.sum(cents) / F.lit(100.0)
@@ -39,7 +44,7 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_buyers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_buyers(orders: DataFrame, rsd: float = BUYER_RSD) -> DataFrame:
     """Per UTC order date: exact order_count and an HyperLogLog estimate of the
     distinct buyers, which needs no per-date distinct shuffle."""
     return (
