@@ -362,6 +362,55 @@ def unwrap_envelope(envelopes: DataFrame, image_fields: list[str] | None = None)
     )
 
 
+def normalize_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Convert source time columns to naive UTC: text columns are read as
+    ISO-8601 (offset applied, none meaning UTC), integer columns as epoch
+    microseconds. Unparseable text becomes NULL."""
+    out = df
+    for name in columns:
+        kind = dict(df.dtypes)[name]
+        if kind == "string":
+            value = times.iso_to_utc(F.col(name))
+        elif kind in ("bigint", "int"):
+            value = times.from_epoch_us(F.col(name).cast("bigint"))
+        else:
+            value = F.col(name).cast("timestamp_ntz")
+        out = out.withColumn(name, value)
+    return out
+
+
+def add_cdc_metadata(flat: DataFrame, now: dt.datetime | Column | None = None) -> DataFrame:
+    """Replace typed connector fields (``__op``, ``__ts_ms``,
+    ``__source_ts_ms``, ``__source_lsn``, ``__deleted``) with the raw tables'
+    capture metadata and day partition column."""
+    clock = _now(now)
+    event_ts = times.from_epoch_ms(F.col("__ts_ms"))
+    source_ts = F.coalesce(times.from_epoch_ms(F.col("__source_ts_ms")), event_ts, clock)
+    deleted = F.coalesce(F.col("__deleted") == "true", F.lit(False)) | F.coalesce(
+        F.col("__op") == "d", F.lit(False)
+    )
+    return flat.select(
+        *[c for c in flat.columns if not c.startswith("__")],
+        F.col("__op").alias("_op"),
+        event_ts.alias("_event_ts"),
+        source_ts.alias("_source_ts"),
+        F.col("__source_lsn").alias("_source_lsn"),
+        deleted.alias("_deleted"),
+        clock.alias("_ingested_at"),
+    ).withColumn(DAY_COLUMN, F.to_date("_source_ts"))
+
+
+def envelopes_to_raw(
+    envelopes: DataFrame, spec: TableSpec, now: dt.datetime | Column | None = None
+) -> DataFrame:
+    """Change envelopes as raw-table rows: flatten, convert the source times,
+    add capture metadata (the batch path for envelope-form change logs)."""
+    flat = unwrap_envelope(envelopes, spec.column_names)
+    time_columns = [c for c, k in spec.columns if k == TIME]
+    raw = add_cdc_metadata(normalize_timestamps(flat, time_columns), now)
+    return raw.select(*spec.raw_schema().fieldNames(), DAY_COLUMN)
+
+
 def flat_to_message(flat: DataFrame, spec: TableSpec) -> DataFrame:
     """Serialize flat row images as broker messages of the table's topic."""
     return flat.select(
