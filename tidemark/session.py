@@ -28,27 +28,34 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir``. A local session without the setting gets
-    a fresh private folder, registered as the checkpoint folder so that
-    ``DataFrame.checkpoint()`` works too. A cluster session without the setting
-    is an error: a folder on one machine is not visible to the executors.
+    Read from ``spark.checkpoint.dir`` (or the folder already given to
+    ``SparkContext.setCheckpointDir``). A local session with neither gets one
+    private folder per application, registered as its checkpoint folder so that
+    ``DataFrame.checkpoint()`` works too. A cluster session with neither is an
+    error: a folder on one machine is not visible to the executors.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
+    root = root or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+        current = sc._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            root = current.get()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_DIR_KEY} to a shared folder; jobs keep stream "
                 "checkpoints and state versions there"
             )
-        root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="tidemark-")
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
