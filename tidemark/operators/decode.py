@@ -319,7 +319,11 @@ def decode_changes(
 def decode_messages(
     messages: DataFrame, spec: TableSpec, now: dt.datetime | Column | None = None
 ) -> DataFrame:
-    return decode_changes(classify(messages), spec, now)
+    """Accepted messages of one table's topic as typed raw rows. The topic
+    filter comes first (it reaches the scan), and only this table's fields are
+    probed."""
+    own = messages.where(F.col("topic") == spec.topic)
+    return decode_changes(classify(own, (spec,)), spec, now)
 
 
 def to_raw_layout(decoded: DataFrame, spec: TableSpec) -> DataFrame:

@@ -81,7 +81,7 @@ def start_ingest(
     queries = []
     for spec in specs:
         messages = source.stream(spark, topics=[spec.topic], max_files_per_trigger=max_files_per_trigger)
-        rows = decode.to_raw_layout(decode.decode_changes(decode.classify(messages, specs), spec), spec)
+        rows = decode.to_raw_layout(decode.decode_messages(messages, spec), spec)
         writer = (
             rows.writeStream.format("parquet")
             .partitionBy(DAY_COLUMN)
