@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -116,39 +117,66 @@ def _check_frame(test: str, table: str, column: str, built: dict[str, DataFrame]
     return failures.select(F.lit(f"{test}_{table}_{column}").alias("step"), "failures")
 
 
+def _utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _waves() -> list[list[tuple[str, tuple[str, ...]]]]:
+    """Models grouped so that each group depends only on earlier groups."""
+    done: set[str] = set()
+    waves = []
+    pending = list(MODELS)
+    while pending:
+        wave = [m for m in pending if all(i in done for i in m[1])]
+        waves.append(wave)
+        done.update(name for name, _ in wave)
+        pending = [m for m in pending if m not in wave]
+    return waves
+
+
 def run_build(spark: SparkSession, data_dir: str, target: str | None = None) -> BuildResult:
     """Rebuild the cleaned and metric tables under ``target`` and check them."""
     target = target or new_run_dir(spark, "layers")
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = _utc_now()
     t0 = time.monotonic()
     rows: list[tuple] = []
     built: dict[str, DataFrame] = {}
     failed: set[str] = set()
-    for name, inputs in MODELS:
-        step_start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    results: dict[str, tuple] = {}
+
+    def run_model(name: str, inputs: tuple[str, ...]) -> tuple:
+        step_start = _utc_now()
         t = time.monotonic()
         if any(i in failed for i in inputs):
-            failed.add(name)
-            status = "skipped"
-        else:
-            try:
-                built[name] = materialize(_model_frame(name, spark, data_dir, built), f"{target}/{name}")
-                status = "success"
-            except Exception:
+            return "skipped", None, time.monotonic() - t, step_start, _utc_now()
+        try:
+            frame = materialize(_model_frame(name, spark, data_dir, built), f"{target}/{name}")
+            return "success", frame, time.monotonic() - t, step_start, _utc_now()
+        except Exception:
+            return "error", None, time.monotonic() - t, step_start, _utc_now()
+
+    # Models of one wave read only earlier waves, so their jobs run side by side.
+    for wave in _waves():
+        with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+            futures = {name: pool.submit(run_model, name, inputs) for name, inputs in wave}
+        for name, _ in wave:
+            status, frame, seconds, step_start, step_end = futures[name].result()
+            if frame is not None:
+                built[name] = frame
+            else:
                 failed.add(name)
-                status = "error"
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows.append((name, "model", status, None, time.monotonic() - t, step_start, now))
+            results[name] = (name, "model", status, None, seconds, step_start, step_end)
+    rows.extend(results[name] for name, _ in MODELS)
 
     runnable = [c for c in CHECKS if c[1] in built and (c[0] != "relationships" or "customers" in built)]
     t = time.monotonic()
-    check_start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    check_start = _utc_now()
     counts: dict[str, int] = {}
     if runnable:
         union = reduce(DataFrame.unionByName, [_check_frame(*c, built) for c in runnable])
         counts = {r["step"]: r["failures"] for r in union.collect()}
     elapsed = (time.monotonic() - t) / max(len(runnable), 1)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = _utc_now()
     for test, table, column in CHECKS:
         step = f"{test}_{table}_{column}"
         if step in counts:
@@ -158,7 +186,7 @@ def run_build(spark: SparkSession, data_dir: str, target: str | None = None) ->
             rows.append((step, "test", "skipped", None, 0.0, check_start, now))
 
     bad = any(r[2] in ("error", "fail", "skipped") for r in rows)
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    finished = _utc_now()
     rows.append(
         ("run", "run", "error" if bad else "success", None, time.monotonic() - t0, started, finished)
     )
