@@ -100,3 +100,19 @@ def test_half_up_rounding_is_exact(spark):
     df = spark.createDataFrame([(1, 8), (5, 8), (1, 3), (2, 3), (0, 5)], "n long, d long")
     got = [r[0] for r in df.select(live.round_half_up_percent(df.n, df.d)).collect()]
     assert got == [13, 63, 33, 67, 0]
+
+
+def test_dashboard_bundles_the_views(spark, sf_mid):
+    from tidemark.operators import state
+
+    orders = state.cleaned_orders(spark.read.parquet(f"{sf_mid}/orders_raw.parquet")).persist()
+    customers = state.cleaned_customers(spark.read.parquet(f"{sf_mid}/customers_raw.parquet")).persist()
+    as_of = dt.datetime(2026, 12, 31, 12)
+    views = live.live_dashboard(orders, customers, "7d", as_of)
+    assert set(views) == {"kpis", "deltas", "active_customers", "by_status", "status_mix",
+                          "revenue_by_day", "recent_orders", "conversion_funnel", "realized_share"}
+    assert views["kpis"].collect() == live.live_kpis(orders, "7d", as_of).collect()
+    assert views["recent_orders"].collect() == live.recent_orders(orders, "7d", as_of).collect()
+    assert views["active_customers"].first()[0] == customers.count()
+    orders.unpersist()
+    customers.unpersist()

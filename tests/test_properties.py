@@ -103,3 +103,17 @@ def test_envelopes_become_raw_rows(spark, sf_mid):
     assert raw.where(F.col("created_at").isNotNull()).count() == flat.count()
     current = state.cleaned_orders(raw)
     assert current.count() == raw.where("_op <> 'd'").select("id").distinct().count()
+
+
+def test_envelope_messages_decode_like_direct_path(spark, sf_mid):
+    envelopes = spark.read.parquet(f"{sf_mid}/order_envelopes.parquet")
+    now = dt.datetime(2027, 1, 1)
+    flat = decode.unwrap_envelope(envelopes)
+    messages = decode.flat_to_message(flat, ORDERS).select(
+        "key", "value", "topic", F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"))
+    via_messages = decode.decode_messages(messages, ORDERS, now).drop("topic", "partition", "offset")
+    direct = decode.envelopes_to_raw(envelopes, ORDERS, now).drop("_source_ts_day")
+    cols = [c for c in direct.columns]
+    assert sorted(map(tuple, via_messages.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, direct.collect()), key=repr)

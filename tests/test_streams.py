@@ -176,3 +176,17 @@ def test_build_reports_failing_checks(spark, odd_dir):
 def test_raw_day_range_scan(spark, sf_mid):
     assert_same_rows(streams.raw_day_range_scan(spark, sf_mid).collect(),
                      duck(streams.RAW_DAY_RANGE_SCAN_SQL, sf_mid))
+
+
+def test_graceful_stop_keeps_everything_processed(spark, sf_small):
+    layout = ingest.IngestLayout(new_run_dir(spark, "ingest-live"))
+    source = MessageSource(f"{sf_small}/change_messages.parquet")
+    queries = ingest.start_ingest(spark, source, layout, trigger={"processingTime": "1 second"})
+    for q in queries:
+        q.processAllAvailable()
+    ingest.stop_gracefully(queries)
+    assert all(not q.isActive for q in queries)
+    messages = spark.read.parquet(f"{sf_small}/change_messages.parquet")
+    accepted = decode.classify(messages).where(F.col("_status") == decode.ACCEPTED).count()
+    assert ingest.landed_summary(spark, layout).count() == accepted
+    assert ingest.read_dead_letters(spark, layout).count() == decode.split_dead_letters(messages).count()

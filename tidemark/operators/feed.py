@@ -16,17 +16,6 @@ from pyspark.sql import functions as F
 from tidemark.functions import times
 from tidemark.operators.decode import parse_object
 
-FEED_COLUMNS = (
-    "table",
-    "op",
-    "topic",
-    "partition",
-    "offset",
-    "source_ts_ms",
-    "received_ms",
-    "latency_ms",
-    "data",
-)
 POSITION = ("received_ms", "topic", "partition", "offset")
 
 # Operation codes and the labels the feed shows for them.

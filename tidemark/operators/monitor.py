@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import times
-
 
 def _ts(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
@@ -151,7 +149,3 @@ def health_stats(
         F.col("finished_at").alias("last_build_finished"),
     )
     return row.crossJoin(run.limit(1))
-
-
-def epoch_ms(ts: Column) -> Column:
-    return times.to_epoch_ms(ts)
