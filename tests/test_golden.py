@@ -33,6 +33,8 @@ def _raw(spark, spec, rows, fields):
 
 @pytest.fixture()
 def logs(spark):
+    # A small change log made up for the test, with replays, deletes, a NULL
+    # LSN, a NULL operation and an orphan order.
     d = dt.datetime
     order_fields = ["id", "customer_id", "status", "total_cents", "created_at", "_op", "_source_lsn"]
     orders = _raw(spark, ORDERS, [

@@ -14,6 +14,7 @@ from tidemark.specs import ORDERS
 from tidemark.streaming.state_store import StateStore
 
 T0 = dt.datetime(2026, 1, 1)
+# Random change rows made up for the test.
 change = st.tuples(
     st.one_of(st.none(), st.integers(1, 6)),                 # id, sometimes NULL
     st.sampled_from(["pending", "shipped", "delivered", None]),

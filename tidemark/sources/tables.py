@@ -84,14 +84,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """Write a result as one standard CSV file with a header; NULL is empty.
-
-    Results written this way are small (a report or chart series); the single
-    output file is what a user downloads."""
+def export_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """Write a result as standard CSV with a header; NULL is an empty field.
+
+    ``single_file`` writes one part file, which is what a user downloads; it
+    routes the rows through one task, so use it for reports and chart series
+    (one row per day, status or city), and ``single_file=False`` for anything
+    that grows with the data, which writes one part per partition instead."""
+    out = df.coalesce(1) if single_file else df
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
