@@ -64,6 +64,8 @@ def test_status_spans_skip_repeated_status(spark):
     def at(minute):
         return dt.datetime(2026, 1, 1, 0, minute)
 
+    # Made-up changes of one order: a replay, an edit that keeps the status,
+    # a status change, and a delete that does not count.
     rows = [(1, "pending", 10, "c", at(0)), (1, "pending", 10, "c", at(0)), (1, "pending", 11, "u", at(5)),
             (1, "shipped", 12, "u", at(9)), (1, None, 13, "d", at(12))]
     raw = spark.createDataFrame(

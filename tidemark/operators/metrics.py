@@ -194,8 +194,8 @@ def top_cities(by_city: DataFrame, n: int = 10) -> DataFrame:
 
 
 def stage_durations(spans: DataFrame) -> DataFrame:
-    """Per status and UTC day of entering it: orders that entered, orders that
-    have left it, and the mean and longest hours spent by those that left."""
+    """Per status and UTC day of first entering it: orders that entered, orders
+    that have moved on, and the mean and longest hours until they did."""
     hours = F.timestamp_diff("MICROSECOND", F.col("entered_at"), F.col("left_at")) / F.lit(3.6e9)
     return (
         spans.groupBy("status", F.to_date("entered_at").alias("day"))

@@ -203,27 +203,26 @@ def orders_view(state_raw: DataFrame) -> DataFrame:
 
 
 def status_spans(orders_raw: DataFrame) -> DataFrame:
-    """The status history of every order: one row per status an order entered,
-    with the source time it entered and the time it moved to another status
-    (NULL while it is still there).
-
-    Only insert, snapshot and update changes with a key and an LSN count, in
-    LSN order; a change that repeats the previous status (a replay or an edit
-    of other fields) does not start a new span. Both windows partition by the
-    order key, which is unique per order and never hot, so they share one
-    shuffle."""
+    """The status history of every order: one row per status an order reached,
+    with the source time of the first change that set it (``entered_at``) and
+    the time the order first reached its next status (``left_at``, NULL while
+    it is still the latest).
+
+    Only insert, snapshot and update changes with a key and an LSN count; the
+    order of statuses is the LSN of their first change. The first entry of each
+    (order, status) is found by aggregation, which collapses replays and any
+    number of changes of one order before the shuffle; the window that links a
+    status to the next one then sees only one row per status reached, so even
+    an order holding a large share of all changes never loads one task."""
     changes = orders_raw.where(
         F.col("_op").isin("r", "c", "u") & F.col("id").isNotNull() & F.col("_source_lsn").isNotNull()
-    ).select("id", "status", "_source_lsn", "_event_ts", "_source_ts")
-    by_lsn = Window.partitionBy("id").orderBy(
-        F.col("_source_lsn").asc(), F.col("_event_ts").asc_nulls_first(), F.col("status").asc_nulls_first()
     )
-    starts = changes.withColumn("_prev", F.lag(F.struct(F.col("status"))).over(by_lsn)).where(
-        F.col("_prev").isNull() | ~F.col("_prev.status").eqNullSafe(F.col("status"))
-    )
-    return starts.select(
+    first_entry = F.min(F.struct(F.col("_source_lsn"), F.col("_event_ts"), F.col("_source_ts")))
+    firsts = changes.groupBy("id", "status").agg(first_entry.alias("_first"))
+    by_entry = Window.partitionBy("id").orderBy(F.col("_first").asc(), F.col("status").asc_nulls_first())
+    return firsts.select(
         "id",
         "status",
-        F.col("_source_ts").alias("entered_at"),
-        F.lead("_source_ts").over(by_lsn).alias("left_at"),
+        F.col("_first._source_ts").alias("entered_at"),
+        F.lead("_first._source_ts").over(by_entry).alias("left_at"),
     )

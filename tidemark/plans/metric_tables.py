@@ -188,16 +188,16 @@ STAGE_DURATIONS_SQL = """
 WITH c AS (
   SELECT id, status, _source_lsn, _event_ts, _source_ts FROM orders_raw
   WHERE _op IN ('r', 'c', 'u') AND id IS NOT NULL AND _source_lsn IS NOT NULL
-), w AS (
-  SELECT *, lag(status) OVER o AS prev_status, row_number() OVER o AS rn FROM c
-  WINDOW o AS (PARTITION BY id ORDER BY _source_lsn, _event_ts NULLS FIRST, status NULLS FIRST)
-), s AS (
-  SELECT id, status, _source_ts AS entered_at, _source_lsn, _event_ts FROM w
-  WHERE rn = 1 OR prev_status IS DISTINCT FROM status
+), firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, status
+                                 ORDER BY _source_lsn, _event_ts NULLS FIRST, _source_ts NULLS FIRST) AS rn
+    FROM c) WHERE rn = 1
 ), spans AS (
-  SELECT id, status, entered_at,
-         lead(entered_at) OVER (PARTITION BY id ORDER BY _source_lsn, _event_ts NULLS FIRST, status NULLS FIRST) AS left_at
-  FROM s
+  SELECT id, status, _source_ts AS entered_at,
+         lead(_source_ts) OVER (PARTITION BY id ORDER BY _source_lsn, _event_ts NULLS FIRST,
+                                _source_ts NULLS FIRST, status NULLS FIRST) AS left_at
+  FROM firsts
 )
 SELECT status, CAST(entered_at AS DATE) AS day, count(*) AS entered, count(left_at) AS "left",
        avg(date_diff('microsecond', entered_at, left_at) / 3.6e9) AS avg_hours,
