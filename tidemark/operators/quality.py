@@ -42,11 +42,16 @@ def check_unique(checks: list[tuple[str, str, DataFrame]]) -> DataFrame:
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent row."""
+    """Child rows whose non-NULL reference matches no parent row.
+
+    The orphan references are found first, from one row per distinct
+    reference; the child rows are then picked by a semi-join against that
+    (normally tiny) key set, which adaptive execution broadcasts, so a hot
+    reference never concentrates the child rows in one task."""
+    refs = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref")).distinct()
     keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    return child.where(F.col(column).isNotNull()).join(
-        keys, child[column] == keys["_parent_key"], "left_anti"
-    )
+    orphans = refs.join(keys, refs["_ref"] == keys["_parent_key"], "left_anti")
+    return child.join(orphans, child[column] == orphans["_ref"], "left_semi")
 
 
 def orphan_count(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
