@@ -123,3 +123,12 @@ def test_late_change_report_matches_sql(spark, data_root, folder):
     data_dir = str(data_root / folder)
     assert_same_rows(mon.late_change_report(spark, data_dir).collect(),
                      duck(mon.LATE_CHANGE_REPORT_SQL, data_dir))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_key_skew_report_matches_sql(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    got = mon.key_skew_report(spark, data_dir).collect()
+    assert_same_rows(got, duck(mon.KEY_SKEW_REPORT_SQL, data_dir))
+    hot = {(r["table"], r["column"], r["rank"]): r["key"] for r in got}
+    assert hot[("orders_raw", "customer_id", 1)] == "7"

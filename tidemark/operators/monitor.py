@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -133,6 +133,38 @@ def late_change_report(
     return reduce(DataFrame.unionByName, parts)
 
 
+def key_skew_report(
+    columns: dict[str, tuple[DataFrame, list[str]]], top: int = 5
+) -> DataFrame:
+    """For each (table, key column): the ``top`` most frequent non-NULL keys,
+    their row counts and share of the table's rows. Counts are partial
+    aggregates, so the hottest key itself costs nothing extra; the ranking is
+    a per-column top-k over one row per distinct key."""
+    parts = []
+    for table, (df, keys) in columns.items():
+        total = df.agg(F.count(F.lit(1)).alias("_total"))
+        for key in keys:
+            counts = (
+                df.where(F.col(key).isNotNull())
+                .groupBy(F.col(key).cast("string").alias("key"))
+                .agg(F.count(F.lit(1)).alias("rows"))
+            )
+            rank = Window.orderBy(F.col("rows").desc(), F.col("key").asc())
+            # The window runs over the top rows only (a take-ordered limit first).
+            top_rows = counts.orderBy(F.col("rows").desc(), F.col("key").asc()).limit(top)
+            parts.append(
+                top_rows.crossJoin(total).select(
+                    F.lit(table).alias("table"),
+                    F.lit(key).alias("column"),
+                    F.row_number().over(rank).alias("rank"),
+                    "key",
+                    "rows",
+                    (F.col("rows") / F.col("_total")).alias("share"),
+                )
+            )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def health_stats(
     lag: DataFrame, counters: DataFrame, commits: DataFrame, report: DataFrame | None = None
 ) -> DataFrame:

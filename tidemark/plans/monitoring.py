@@ -309,3 +309,30 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table and source day: changes landed more than an hour late,
     with mean and largest landing delay (the signature of consumer outages)."""
     return monitor.late_change_report(_raw_tables(spark, data_dir))
+
+
+# Key columns whose hot values matter for joins and aggregations.
+SKEW_KEYS = {
+    "customers_raw": ["id"],
+    "products_raw": ["id"],
+    "orders_raw": ["id", "customer_id"],
+    "order_items_raw": ["id", "order_id", "product_id"],
+}
+
+KEY_SKEW_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+        SELECT '{t}' AS "table", '{c}' AS "column",
+               CAST(row_number() OVER (ORDER BY count(*) DESC, CAST({c} AS VARCHAR)) AS INTEGER) AS rank,
+               CAST({c} AS VARCHAR) AS key, count(*) AS rows,
+               count(*) / (SELECT count(*) FROM {t}) AS share
+        FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}) WHERE rank <= 5"""
+    for t, cols in SKEW_KEYS.items()
+    for c in cols
+)
+
+
+def key_skew_report(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The most frequent keys of each raw table's key columns and their share
+    of rows: where a join or aggregation would concentrate work."""
+    raw = _raw_tables(spark, data_dir)
+    return monitor.key_skew_report({t: (raw[t], cols) for t, cols in SKEW_KEYS.items()}, top)

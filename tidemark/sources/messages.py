@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from tidemark.specs import MESSAGE_SCHEMA, TOPIC_PATTERN
 
+# Live ingest flushes when this many messages wait or this many seconds pass.
+FLUSH_EVENTS = 100
+FLUSH_SECONDS = 30
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -56,6 +60,9 @@ class MessageSource:
                 spark.readStream.format("kafka")
                 .option("kafka.bootstrap.servers", self.location)
                 .option("startingOffsets", starting)
+                # Flush policy: a batch once 100 messages wait, or after 30 s.
+                .option("minOffsetsPerTrigger", str(FLUSH_EVENTS))
+                .option("maxTriggerDelay", f"{FLUSH_SECONDS}s")
                 .options(**self.options)
             )
             if topics:
