@@ -9,7 +9,7 @@ from helpers import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from tidemark.operators import decode, feed, metrics, state
-from tidemark.plans import build, decoding, monitoring, streams
+from tidemark.plans import build, current_state, decoding, monitoring, streams
 from tidemark.session import new_run_dir
 from tidemark.sources.messages import MessageSource, table_stream
 from tidemark.specs import ORDERS, PRODUCTS, SHOP_TABLES
@@ -138,7 +138,7 @@ def test_feed_stream_matches_feed(spark, odd_dir):
 
 
 def test_snapshot_round_trip(spark, odd_dir):
-    messages = streams.snapshot_products_as_messages(spark, odd_dir)
+    messages = decoding.snapshot_products_as_messages(spark, odd_dir)
     as_broker = messages.select(
         "key", "value", "topic", "partition", F.col("id").alias("offset"),
         F.current_timestamp().alias("timestamp"))
@@ -174,8 +174,8 @@ def test_build_reports_failing_checks(spark, odd_dir):
 
 
 def test_raw_day_range_scan(spark, sf_mid):
-    assert_same_rows(streams.raw_day_range_scan(spark, sf_mid).collect(),
-                     duck(streams.RAW_DAY_RANGE_SCAN_SQL, sf_mid))
+    assert_same_rows(current_state.raw_day_range_scan(spark, sf_mid).collect(),
+                     duck(current_state.RAW_DAY_RANGE_SCAN_SQL, sf_mid))
 
 
 def test_graceful_stop_keeps_everything_processed(spark, sf_small):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import state
 from tidemark.plans.common import CUTOFF, load
+from tidemark.sources.tables import raw_day_range
 from tidemark.specs import spec_for_raw
 
 
@@ -129,3 +130,20 @@ def merge_order_changes(
     store.write_version(0, store.initial(before))
     merged = store.merge(1, after)
     return state.orders_view(merged)
+
+
+# Default day range of the raw scan.
+FIRST_DAY = dt.date(2026, 1, 1)
+LAST_DAY = dt.date(2026, 3, 31)
+
+RAW_DAY_RANGE_SCAN_SQL = f"""
+SELECT *, CAST(_source_ts AS DATE) AS _source_ts_day FROM orders_raw
+WHERE CAST(_source_ts AS DATE) BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}'
+"""
+
+
+def raw_day_range_scan(
+    spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY
+) -> DataFrame:
+    """Order changes whose source day lies in the range, with the day column."""
+    return raw_day_range(load(spark, data_dir, "orders_raw"), first_day, last_day)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import decode
+from tidemark.operators import decode, snapshot, state
 from tidemark.plans.common import DECODE_NOW, load
 from tidemark.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
@@ -87,3 +87,16 @@ def decode_order_item_messages(
 ) -> DataFrame:
     """Accepted order-line messages as typed order_items_raw rows."""
     return decode.decode_messages(load(spark, data_dir, "change_messages"), ORDER_ITEMS, now)
+
+
+# Default seed point of the product snapshot: connector start.
+SNAPSHOT_LSN = 1
+SNAPSHOT_TS = dt.datetime(2025, 7, 1)
+
+
+def snapshot_products_as_messages(
+    spark: SparkSession, data_dir: str, lsn: int = SNAPSHOT_LSN, ts: dt.datetime = SNAPSHOT_TS
+) -> DataFrame:
+    """Current products as snapshot-read change messages for seeding the log."""
+    rows = state.latest_by_key(load(spark, data_dir, "products_raw"))
+    return snapshot.snapshot_as_changes(rows, PRODUCTS, lsn, ts)

@@ -4,50 +4,18 @@ was written, so the result can be checked like a batch query."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import snapshot, state
-from tidemark.plans.common import load
+from tidemark.operators import state
 from tidemark.session import ensure_utc, new_run_dir
 from tidemark.sources.messages import MessageSource, table_stream
-from tidemark.sources.tables import raw_day_range, table_path
-from tidemark.specs import ORDERS, PRODUCTS
+from tidemark.sources.tables import table_path
+from tidemark.specs import ORDERS
 from tidemark.streaming import continuous, ingest
 from tidemark.streaming.state_store import StateStore
 
 DRAIN = {"availableNow": True}
 
-# Default seed point of the product snapshot: connector start.
-SNAPSHOT_LSN = 1
-SNAPSHOT_TS = dt.datetime(2025, 7, 1)
-
-# Default day range of the raw scan.
-FIRST_DAY = dt.date(2026, 1, 1)
-LAST_DAY = dt.date(2026, 3, 31)
-
-
-def snapshot_products_as_messages(
-    spark: SparkSession, data_dir: str, lsn: int = SNAPSHOT_LSN, ts: dt.datetime = SNAPSHOT_TS
-) -> DataFrame:
-    """Current products as snapshot-read change messages for seeding the log."""
-    rows = state.latest_by_key(load(spark, data_dir, "products_raw"))
-    return snapshot.snapshot_as_changes(rows, PRODUCTS, lsn, ts)
-
-
-RAW_DAY_RANGE_SCAN_SQL = f"""
-SELECT *, CAST(_source_ts AS DATE) AS _source_ts_day FROM orders_raw
-WHERE CAST(_source_ts AS DATE) BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}'
-"""
-
-
-def raw_day_range_scan(
-    spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_DAY
-) -> DataFrame:
-    """Order changes whose source day lies in the range, with the day column."""
-    return raw_day_range(load(spark, data_dir, "orders_raw"), first_day, last_day)
-
 
 def ingest_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the stored messages through the ingest queries and return one row
