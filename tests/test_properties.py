@@ -118,3 +118,31 @@ def test_envelope_messages_decode_like_direct_path(spark, sf_mid):
     cols = [c for c in direct.columns]
     assert sorted(map(tuple, via_messages.select(*cols).collect()), key=repr) == sorted(
         map(tuple, direct.collect()), key=repr)
+
+
+def test_value_as_of_with_a_hot_key_matches_brute_force(spark):
+    from tidemark.operators import asof
+
+    rnd = __import__("random").Random(11)
+    # Made-up timeline: customer 7 holds most orders and many city changes.
+    versions = []
+    for cust in range(1, 9):
+        n = 60 if cust == 7 else 2
+        for j in range(n):
+            versions.append((cust, T0 + dt.timedelta(hours=rnd.randint(0, 24 * 20)),
+                             rnd.choice(["Veldt", "Larkmoor", None])))
+    versions = list({(c, t): (c, t, v) for c, t, v in versions}.values())
+    orders = [(i, 7 if rnd.random() < 0.7 else rnd.randint(1, 9),
+               T0 + dt.timedelta(hours=rnd.randint(-48, 24 * 21))) for i in range(2000)]
+    got = {r["id"]: r["city"] for r in asof.value_as_of(
+        spark.createDataFrame(orders, "id long, customer_id long, created_at timestamp_ntz"),
+        spark.createDataFrame(versions, "customer_id long, _valid_from timestamp_ntz, city string"),
+        "customer_id", "created_at", "city").collect()}
+    by_customer = {}
+    for c, t, v in sorted(versions, key=lambda x: x[1]):
+        by_customer.setdefault(c, []).append((t, v))
+    for i, c, t in orders:
+        vs = by_customer.get(c, [])
+        before = [v for vt, v in vs if vt <= t]
+        expected = before[-1] if before else (vs[0][1] if vs else None)
+        assert got[i] == expected, (i, c, t)

@@ -74,3 +74,10 @@ def test_status_spans_skip_repeated_status(spark):
     spans = state.status_spans(raw).orderBy("entered_at").collect()
     assert [(r["status"], r["entered_at"], r["left_at"]) for r in spans] == [
         ("pending", at(0), at(9)), ("shipped", at(9), None)]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_city_at_order_time_matches_sql(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    assert_same_rows(mt.revenue_by_city_at_order_time(spark, data_dir).collect(),
+                     duck(mt.REVENUE_BY_CITY_AT_ORDER_TIME_SQL, data_dir), ordered=True)

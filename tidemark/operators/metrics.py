@@ -207,3 +207,18 @@ def stage_durations(spans: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("day").asc_nulls_last(), stage_rank(F.col("status")), F.col("status").asc_nulls_last())
     )
+
+
+def revenue_by_city_at_order_time(orders: DataFrame, cities: DataFrame) -> DataFrame:
+    """Orders and revenue per the city each order's customer had when the order
+    was placed (``cities`` gives each order that city, see ``asof``); orders
+    without a known customer or city drop out. Highest revenue first."""
+    return (
+        cities.where(F.col("city").isNotNull())
+        .groupBy("city")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            (F.sum("total_cents") / F.lit(100.0)).alias("revenue_usd"),
+        )
+        .orderBy(F.col("revenue_usd").desc_nulls_last(), F.col("city").asc_nulls_last())
+    )

@@ -212,3 +212,40 @@ def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per status and day entered: orders entering, leaving, and hours spent,
     from the order change log."""
     return metrics.stage_durations(state.status_spans(load(spark, data_dir, "orders_raw")))
+
+
+REVENUE_BY_CITY_AT_ORDER_TIME_SQL = f"""
+WITH v0 AS (
+  SELECT id, _source_ts AS valid_from, city,
+         row_number() OVER (PARTITION BY id, _source_ts
+                            ORDER BY _source_lsn DESC NULLS LAST, _event_ts DESC NULLS LAST,
+                                     city DESC NULLS LAST) AS rn
+  FROM customers_raw WHERE _op <> 'd' AND id IS NOT NULL AND _source_ts IS NOT NULL
+), v AS (SELECT id, valid_from, city FROM v0 WHERE rn = 1),
+firsts AS (SELECT id, arg_min(city, valid_from) AS first_city FROM v GROUP BY id),
+o AS (SELECT * FROM ({CLEANED_ORDERS_SQL}) WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
+placed AS (
+  SELECT o.id, o.total_cents, CASE WHEN v.id IS NOT NULL THEN v.city ELSE f.first_city END AS city
+  FROM o ASOF LEFT JOIN v ON o.customer_id = v.id AND o.created_at >= v.valid_from
+  LEFT JOIN firsts f ON f.id = o.customer_id
+)
+SELECT city, count(*) AS orders, CAST(sum(total_cents) AS DOUBLE) / 100.0 AS revenue_usd
+FROM placed WHERE city IS NOT NULL GROUP BY city ORDER BY revenue_usd DESC NULLS LAST, city
+"""
+
+
+def revenue_by_city_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per the customer's city when each order was placed
+    (the customer change log gives the city in force at that time)."""
+    from tidemark.operators import asof
+
+    orders = state.cleaned_orders(load(spark, data_dir, "orders_raw"))
+    versions = asof.versions_by_time(load(spark, data_dir, "customers_raw"), "id", "city")
+    placed = asof.value_as_of(
+        orders.select("id", "customer_id", "total_cents", "created_at"),
+        versions.withColumnRenamed("id", "customer_id"),
+        key="customer_id",
+        time="created_at",
+        value="city",
+    )
+    return metrics.revenue_by_city_at_order_time(orders, placed)
