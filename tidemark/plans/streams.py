@@ -34,9 +34,9 @@ def event_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed over the stored messages, stamped with batch times."""
     ensure_utc(spark)
     root = new_run_dir(spark, "feed-tail")
-    messages = MessageSource(table_path(data_dir, "change_messages")).stream(spark, pattern=".*")
+    events = continuous.live_feed(spark, MessageSource(table_path(data_dir, "change_messages")))
     q = (
-        continuous.feed_tail(messages)
+        events
         .writeStream.format("parquet")
         .option("path", f"{root}/events")
         .option("checkpointLocation", f"{root}/_checkpoint")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import feed, metrics, state
+from tidemark.sources.messages import MessageSource
 from tidemark.streaming.state_store import StateStore
 
 
@@ -101,6 +102,13 @@ def feed_tail(messages: DataFrame) -> DataFrame:
     return feed.event_feed(messages, received=F.unix_millis(F.current_timestamp()))
 
 
+def live_feed(spark, source: MessageSource) -> DataFrame:
+    """The live feed of a broker: every topic, starting at the latest offset
+    (only changes from now on), stamped with receipt times. Stored message
+    folders have no offsets, so a file source is read from its start."""
+    return feed_tail(source.stream(spark, pattern=".*", starting="latest"))
+
+
 @dataclass
 class DailyCounterStream:
     """Per-day feed event counts as streaming state (one row per UTC receipt
