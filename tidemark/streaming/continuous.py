@@ -118,18 +118,29 @@ class DailyCounterStream:
 
     out: StateStore
     checkpoint: str
+    state_partitions: int = 8
+    """Partitions of the streaming state. The state holds one row per day, so
+    a few partitions serve any volume; Spark fixes the number in the
+    checkpoint when the query first starts."""
 
     def on_batch(self, counts: DataFrame, batch_id: int) -> None:
         self.out.write_version(batch_id, counts)
 
     def start(self, messages: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        spark = messages.sparkSession
         counts = feed.events_per_day(feed.event_feed(messages))
         writer = (
             counts.writeStream.outputMode("complete")
             .foreachBatch(self.on_batch)
             .option("checkpointLocation", self.checkpoint)
+            .trigger(**(trigger or {"processingTime": "30 seconds"}))
         )
-        return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
 
     def current(self) -> DataFrame:
         return self.out.current()
