@@ -103,6 +103,7 @@ def start_ingest(
         rejected.writeStream.format("parquet")
         .option("path", layout.dead_letters)
         .option("checkpointLocation", layout.checkpoint(DEAD_LETTERS))
+        .queryName(f"ingest_{DEAD_LETTERS}_{abs(hash(layout.root)) % 10**8}")
     )
     queries.append(_trigger(writer, trigger).start())
     return queries
