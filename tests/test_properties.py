@@ -146,3 +146,24 @@ def test_value_as_of_with_a_hot_key_matches_brute_force(spark):
         before = [v for vt, v in vs if vt <= t]
         expected = before[-1] if before else (vs[0][1] if vs else None)
         assert got[i] == expected, (i, c, t)
+
+
+def test_value_history_with_a_hot_key_matches_brute_force(spark):
+    from tidemark.operators import asof
+
+    rnd = __import__("random").Random(5)
+    # Made-up versions: key 7 changes often, with repeats and NULL values.
+    rows = {}
+    for key in range(1, 6):
+        for _ in range(300 if key == 7 - 2 else 4):
+            t = T0 + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 15))
+            rows[(key, t)] = (key, t, rnd.choice(["A", "B", None]))
+    versions = spark.createDataFrame(list(rows.values()), "id long, _valid_from timestamp_ntz, city string")
+    got = sorted((tuple(r) for r in asof.value_history(versions, "id", "city").collect()), key=repr)
+    expected = []
+    for key in sorted({k for k, _ in rows}):
+        seq = sorted((t, v) for (k, t), (_, _, v) in rows.items() if k == key)
+        runs = [seq[0]] + [b for a, b in zip(seq, seq[1:]) if a[1] != b[1]]
+        for i, (t, v) in enumerate(runs):
+            expected.append((key, v, t, runs[i + 1][0] if i + 1 < len(runs) else None, i + 1))
+    assert got == sorted(expected, key=repr)

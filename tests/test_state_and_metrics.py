@@ -81,3 +81,10 @@ def test_city_at_order_time_matches_sql(spark, data_root, folder):
     data_dir = str(data_root / folder)
     assert_same_rows(mt.revenue_by_city_at_order_time(spark, data_dir).collect(),
                      duck(mt.REVENUE_BY_CITY_AT_ORDER_TIME_SQL, data_dir), ordered=True)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_city_history_matches_sql(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    assert_same_rows(cs.customer_city_history(spark, data_dir).collect(),
+                     duck(cs.CUSTOMER_CITY_HISTORY_SQL, data_dir))

@@ -106,3 +106,58 @@ def versions_by_time(raw: DataFrame, key: str, value: str, time: str = "_source_
     return live.groupBy(F.col(key).alias(key), F.col(time).alias("_valid_from")).agg(
         winner.getField("v").alias(value)
     )
+
+
+def value_history(versions: DataFrame, key: str, value: str) -> DataFrame:
+    """Periods of constant value per key (a type-2 history): ``key, value,
+    valid_from, valid_to`` (NULL for the period still in force) and
+    ``version``, numbering a key's periods from 1. Consecutive versions with
+    the same value (NULL included) form one period.
+
+    Work is split by (key, UTC day) as in ``value_as_of``: runs are found and
+    numbered inside each day, and the three facts that cross day boundaries
+    (the previous day's last value, the next day's first period start, the
+    periods before a day) travel through one-row-per-(key, active day) tables,
+    so a key with very many versions never lands in one task."""
+    v = versions.select(
+        F.col(key).alias("_k"), F.col("_valid_from").alias("_t"), F.col(value).alias("_v")
+    ).withColumn("_day", F.unix_date(F.to_date("_t")))
+    in_day = Window.partitionBy("_k", "_day").orderBy("_t")
+    per_day = v.groupBy("_k", "_day").agg(
+        F.max(F.struct("_t", F.struct(F.col("_v").alias("v")).alias("b"))).alias("_last")
+    )
+    days = Window.partitionBy("_k").orderBy("_day")
+    previous = per_day.select(
+        "_k", "_day", F.lag(F.col("_last.b")).over(days).alias("_prev_day_last")
+    )
+    marked = (
+        v.join(previous, ["_k", "_day"])
+        .withColumn("_before", F.lag(F.struct(F.col("_v").alias("v"))).over(in_day))
+        .withColumn("_before", F.coalesce("_before", "_prev_day_last"))
+        .withColumn(
+            "_starts",
+            F.col("_before").isNull() | ~F.col("_before.v").eqNullSafe(F.col("_v")),
+        )
+    )
+    runs = marked.where("_starts").select("_k", "_day", "_t", "_v")
+    run_days = runs.groupBy("_k", "_day").agg(
+        F.min("_t").alias("_first_start"), F.count(F.lit(1)).alias("_n")
+    )
+    carry = run_days.select(
+        "_k",
+        "_day",
+        F.lead("_first_start").over(days).alias("_next_day_start"),
+        F.coalesce(
+            F.sum("_n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_runs_before"),
+    )
+    return (
+        runs.join(carry, ["_k", "_day"])
+        .select(
+            F.col("_k").alias(key),
+            F.col("_v").alias(value),
+            F.col("_t").alias("valid_from"),
+            F.coalesce(F.lead("_t").over(in_day), F.col("_next_day_start")).alias("valid_to"),
+            (F.col("_runs_before") + F.row_number().over(in_day)).cast("int").alias("version"),
+        )
+    )

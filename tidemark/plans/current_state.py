@@ -147,3 +147,32 @@ def raw_day_range_scan(
 ) -> DataFrame:
     """Order changes whose source day lies in the range, with the day column."""
     return raw_day_range(load(spark, data_dir, "orders_raw"), first_day, last_day)
+
+
+CUSTOMER_CITY_HISTORY_SQL = """
+WITH v0 AS (
+  SELECT id, _source_ts AS valid_from, city,
+         row_number() OVER (PARTITION BY id, _source_ts
+                            ORDER BY _source_lsn DESC NULLS LAST, _event_ts DESC NULLS LAST,
+                                     city DESC NULLS LAST) AS rn
+  FROM customers_raw WHERE _op <> 'd' AND id IS NOT NULL AND _source_ts IS NOT NULL
+), v AS (
+  SELECT id, valid_from, city,
+         lag(city) OVER (PARTITION BY id ORDER BY valid_from) AS prev_city,
+         row_number() OVER (PARTITION BY id ORDER BY valid_from) AS n
+  FROM v0 WHERE rn = 1
+), runs AS (SELECT id, city, valid_from FROM v WHERE n = 1 OR prev_city IS DISTINCT FROM city)
+SELECT id, city, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to,
+       CAST(row_number() OVER (PARTITION BY id ORDER BY valid_from) AS INTEGER) AS version
+FROM runs
+"""
+
+
+def customer_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's city over time from the customer change log: periods of
+    one city with their start, end (NULL while current) and number."""
+    from tidemark.operators import asof
+
+    versions = asof.versions_by_time(load(spark, data_dir, "customers_raw"), "id", "city")
+    return asof.value_history(versions, "id", "city")
