@@ -1,5 +1,5 @@
 """Shared fixtures: a local Spark session, the test table folders, and a
-DuckDB runner that evaluates reference SQL over the same Parquet tables."""
+DuckDB runner that evaluates equivalent SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Comparison helpers: DuckDB evaluation of reference SQL over the same
+"""Comparison helpers: DuckDB evaluation of equivalent SQL over the same
 Parquet tables, and row-set comparison with float tolerance."""
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_matches_reference_sql(spark, data_root, job, sql, ordered, folder):
+def test_matches_duckdb_sql(spark, data_root, job, sql, ordered, folder):
     data_dir = str(data_root / folder)
     assert_same_rows(job(spark, data_dir).collect(), duck(sql, data_dir), ordered=ordered)
 
