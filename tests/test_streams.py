@@ -190,3 +190,31 @@ def test_graceful_stop_keeps_everything_processed(spark, sf_small):
     accepted = decode.classify(messages).where(F.col("_status") == decode.ACCEPTED).count()
     assert ingest.landed_summary(spark, layout).count() == accepted
     assert ingest.read_dead_letters(spark, layout).count() == decode.split_dead_letters(messages).count()
+
+
+def test_abrupt_stop_then_restart_neither_loses_nor_doubles(spark, odd_dir, tmp_path):
+    import time
+
+    folder = tmp_path / "messages"
+    folder.mkdir()
+    _split_copy(f"{odd_dir}/change_messages.parquet", folder, 4)
+    layout = ingest.IngestLayout(new_run_dir(spark, "ingest-abrupt"))
+    source = MessageSource(str(folder))
+    queries = ingest.start_ingest(spark, source, layout, trigger={"processingTime": "0 seconds"},
+                                  max_files_per_trigger=1)
+    deadline = time.time() + 120
+    while time.time() < deadline and not all(q.lastProgress for q in queries):
+        time.sleep(0.2)
+    for q in queries:
+        q.stop()
+    ingest.await_all(ingest.start_ingest(spark, source, layout, trigger=DRAIN))
+    messages = spark.read.parquet(f"{odd_dir}/change_messages.parquet")
+    expected = decode.classify(messages).where(F.col("_status") == decode.ACCEPTED).count()
+    landed = ingest.landed_summary(spark, layout)
+    assert landed.count() == expected
+    key = ["raw_table", "topic", "partition", "offset"]
+    copies = messages.groupBy("topic", "partition", "offset").count()
+    per_key = landed.groupBy(*key).count().withColumnRenamed("count", "landed")
+    doubled = per_key.join(copies, ["topic", "partition", "offset"]).where("landed > count")
+    assert doubled.count() == 0
+    assert ingest.read_dead_letters(spark, layout).count() == decode.split_dead_letters(messages).count()
