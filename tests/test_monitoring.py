@@ -132,3 +132,10 @@ def test_key_skew_report_matches_sql(spark, data_root, folder):
     assert_same_rows(got, duck(mon.KEY_SKEW_REPORT_SQL, data_dir))
     hot = {(r["table"], r["column"], r["rank"]): r["key"] for r in got}
     assert hot[("orders_raw", "customer_id", 1)] == "7"
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_order_total_mismatches_match_sql(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    got = mon.order_total_mismatches(spark, data_dir).collect()
+    assert_same_rows(got, duck(mon.ORDER_TOTAL_MISMATCHES_SQL, data_dir))

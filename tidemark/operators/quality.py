@@ -135,3 +135,25 @@ def check_source_constraints(
         _orphan_rule(order_items, "product_id", products, "id", "fk_order_items_product_id")
     )
     return reduce(DataFrame.unionByName, parts)
+
+
+def order_total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Current orders whose stored total differs from the sum of their current
+    lines (quantity times unit price): ``id, total_cents, line_cents, lines,
+    difference_cents``. Only orders with at least one line are compared; a
+    NULL total, or a line sum with a NULL part, counts as a difference. Lines
+    are summed per order first, so the join sees one row per order."""
+    per_order = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity") * F.col("price_cents")).alias("line_cents"),
+        F.count_if(F.col("quantity").isNull() | F.col("price_cents").isNull()).alias("_gaps"),
+    )
+    joined = orders.join(per_order, orders["id"] == per_order["order_id"], "inner")
+    line_cents = F.when(F.col("_gaps") == 0, F.col("line_cents"))
+    return joined.where(~F.col("total_cents").eqNullSafe(line_cents)).select(
+        "id",
+        "total_cents",
+        line_cents.alias("line_cents"),
+        "lines",
+        (F.col("total_cents") - line_cents).alias("difference_cents"),
+    )

@@ -336,3 +336,27 @@ def key_skew_report(spark: SparkSession, data_dir: str, top: int = 5) -> DataFra
     of rows: where a join or aggregation would concentrate work."""
     raw = _raw_tables(spark, data_dir)
     return monitor.key_skew_report({t: (raw[t], cols) for t, cols in SKEW_KEYS.items()}, top)
+
+
+ORDER_TOTAL_MISMATCHES_SQL = f"""
+WITH o AS ({CLEANED_ORDERS_SQL}),
+i AS (
+  SELECT order_id, count(*) AS lines, sum(quantity * price_cents) AS line_cents,
+         count(*) FILTER (WHERE quantity IS NULL OR price_cents IS NULL) AS gaps
+  FROM ({CURRENT_ORDER_ITEMS_SQL}) WHERE order_id IS NOT NULL GROUP BY order_id
+), j AS (
+  SELECT o.id, o.total_cents, CASE WHEN i.gaps = 0 THEN i.line_cents END AS line_cents, i.lines
+  FROM o JOIN i ON o.id = i.order_id
+)
+SELECT id, total_cents, CAST(line_cents AS BIGINT) AS line_cents, lines,
+       CAST(total_cents - line_cents AS BIGINT) AS difference_cents
+FROM j WHERE total_cents IS DISTINCT FROM line_cents
+"""
+
+
+def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders whose total differs from the sum of their current lines
+    (later line edits, or damaged totals)."""
+    orders = state.cleaned_orders(load(spark, data_dir, "orders_raw"))
+    items = state.current_order_items(load(spark, data_dir, "order_items_raw"))
+    return quality.order_total_mismatches(orders, items)
