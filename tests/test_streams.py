@@ -218,3 +218,9 @@ def test_abrupt_stop_then_restart_neither_loses_nor_doubles(spark, odd_dir, tmp_
     doubled = per_key.join(copies, ["topic", "partition", "offset"]).where("landed > count")
     assert doubled.count() == 0
     assert ingest.read_dead_letters(spark, layout).count() == decode.split_dead_letters(messages).count()
+
+
+def test_build_report_is_in_step_order(spark, sf_small):
+    steps = [r["step"] for r in build.build_layers(spark, sf_small).collect()]
+    assert steps[:7] == [m for m, _ in build.MODELS]
+    assert steps[-1] == "run" and len(steps) == 22

@@ -35,6 +35,7 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("execution_time", T.DoubleType()),
         T.StructField("started_at", T.TimestampNTZType()),
         T.StructField("finished_at", T.TimestampNTZType()),
+        T.StructField("seq", T.IntegerType()),
     ]
 )
 
@@ -75,7 +76,10 @@ class BuildResult:
     """step, kind, status, failures, execution_time, started_at, finished_at"""
 
     def summary(self) -> DataFrame:
-        return self.report.select("step", "kind", "status", "failures", "execution_time")
+        """The report in step order: models, tests, then the run row."""
+        return self.report.orderBy("seq").select(
+            "step", "kind", "status", "failures", "execution_time"
+        )
 
 
 def _model_frame(name: str, spark: SparkSession, data_dir: str, built: dict[str, DataFrame]) -> DataFrame:
@@ -190,7 +194,9 @@ def run_build(spark: SparkSession, data_dir: str, target: str | None = None) ->
     rows.append(
         ("run", "run", "error" if bad else "success", None, time.monotonic() - t0, started, finished)
     )
-    report = spark.createDataFrame(rows, REPORT_SCHEMA)
+    report = spark.createDataFrame(
+        [row + (seq,) for seq, row in enumerate(rows)], REPORT_SCHEMA
+    )
     return BuildResult(target, materialize(report.coalesce(1), f"{target}/_report"))
 
 
