@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from helpers import assert_same_rows
@@ -42,6 +43,8 @@ def test_run_sql_and_time_limit(spark, sf_mid):
     orders = spark.read.parquet(f"{sf_mid}/orders_raw.parquet")
     df = tables.run_sql(spark, "SELECT count(*) AS n FROM o WHERE _op = 'd'", {"o": orders})
     assert tables.collect_with_limit(df, 60)[0]["n"] == orders.where("_op = 'd'").count()
-    slow = spark.range(0, 10**12).selectExpr("sum(id * id) AS s")
-    with pytest.raises(Exception):
+    slow = spark.range(0, 10**12).selectExpr("max(id % 7) AS m")
+    started = time.monotonic()
+    with pytest.raises(Exception, match="(?i)cancel|interrupt"):
         tables.collect_with_limit(slow, 1.0)
+    assert time.monotonic() - started < 60

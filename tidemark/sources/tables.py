@@ -122,14 +122,17 @@ def run_sql(spark: SparkSession, sql: str, views: dict[str, DataFrame] | None =
 
 def collect_with_limit(df: DataFrame, seconds: float) -> list:
     """Collect a (small) ad-hoc result, cancelling its Spark jobs when they run
-    longer than ``seconds``; raises when cancelled."""
-    spark = df.sparkSession
-    tag = f"tidemark-sql-{uuid.uuid4().hex}"
-    spark.addTag(tag)
-    timer = threading.Timer(seconds, spark.interruptTag, args=(tag,))
+    longer than ``seconds``; raises when cancelled. The jobs run in a job group
+    of their own (set on the calling thread), which a timer cancels."""
+    sc = df.sparkSession.sparkContext
+    group = f"tidemark-sql-{uuid.uuid4().hex}"
+    sc.setJobGroup(group, "ad-hoc SQL with a time limit", interruptOnCancel=True)
+    timer = threading.Timer(seconds, sc.cancelJobGroup, args=(group,))
     timer.start()
     try:
         return df.collect()
     finally:
         timer.cancel()
-        spark.removeTag(tag)
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        sc.setLocalProperty("spark.job.description", None)
+        sc.setLocalProperty("spark.job.interruptOnCancel", None)
