@@ -224,3 +224,17 @@ def test_build_report_is_in_step_order(spark, sf_small):
     steps = [r["step"] for r in build.build_layers(spark, sf_small).collect()]
     assert steps[:7] == [m for m, _ in build.MODELS]
     assert steps[-1] == "run" and len(steps) == 22
+
+
+def test_failed_model_skips_its_dependents(spark, sf_small, monkeypatch):
+    def broken(name, *args):
+        if name == "orders":
+            raise RuntimeError("made-up failure for the test")
+        return original(name, *args)
+
+    original = build._model_frame
+    monkeypatch.setattr(build, "_model_frame", broken)
+    report = {r["step"]: r["status"] for r in build.build_layers(spark, sf_small).collect()}
+    assert report["orders"] == "error" and report["customers"] == "success"
+    assert all(report[m] == "skipped" for m in ("daily_revenue", "customer_ltv", "order_funnel", "revenue_by_city"))
+    assert report["top_products"] == "success" and report["run"] == "error"

@@ -12,6 +12,7 @@ error. The report has one row per step plus a final ``run`` row.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from tidemark.plans.common import load
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import materialize
 
+_log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("step", T.StringType()),
@@ -157,6 +160,7 @@ def run_build(spark: SparkSession, data_dir: str, target: str | None = None) ->
             frame = materialize(_model_frame(name, spark, data_dir, built), f"{target}/{name}")
             return "success", frame, time.monotonic() - t, step_start, _utc_now()
         except Exception:
+            _log.exception("model %s failed; models that read it are skipped", name)
             return "error", None, time.monotonic() - t, step_start, _utc_now()
 
     # Models of one wave read only earlier waves, so their jobs run side by side.
