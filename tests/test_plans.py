@@ -61,3 +61,16 @@ def test_sketch_tolerance_at_high_cardinality(spark):
         assert abs(got[day] - n) <= max(1, 0.05 * n)
     k = live.approx_live_buyers(rows, "all", dt.datetime(2026, 1, 2)).first()
     assert abs(k["buyers_approx"] - 300_000) <= 15_000 and k["prev_buyers_approx"] == 0
+
+
+def test_city_revenue_aggregates_before_its_join(spark, sf_small):
+    plan = metric_tables.revenue_by_city(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    join_at = plan.index("Join Inner")
+    assert "Aggregate [customer_id" in plan[join_at:]
+
+
+def test_relationship_check_joins_only_orphan_keys(spark, sf_small):
+    plan = monitoring.check_relationships(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "LeftAnti" in plan
+    semi_at = plan.index("LeftSemi")
+    assert "Aggregate [_ref" in plan[semi_at:] or "Aggregate [customer_id" in plan[semi_at:]
