@@ -40,10 +40,12 @@ class WordIds(dict):
     words in order.
     """
 
-    def __init__(self, vocabulary_path: str, remembered: int = 400_000):
+    def __init__(self, vocabulary_path: str, remembered: int = 1_500_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary_path)
         self.remembered = remembered
+        # Whether capitals change nothing. Special strings hold no capitals.
+        self.lower_cases = self.encode("Aa aA") == self.encode("aa aa")
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -55,6 +57,8 @@ class WordIds(dict):
         # A letter and the sign after it are never one token.
         if word[-1] in ".," and len(word) > 1 and word[-2].lower().isalpha():
             found = self[word[:-1]] + self[word[-1]]
+        elif self.lower_cases and word.isascii() and (lower := word.lower()) != word:
+            found = self[lower]
         else:
             found = self.encode(word)
         self[word] = found

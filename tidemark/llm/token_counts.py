@@ -50,7 +50,7 @@ def _byte_letters() -> dict[str, int]:
 class PrefixCounter:
     """Exact token counts of texts and of all their prefixes."""
 
-    def __init__(self, vocabulary_path: str, remembered: int = 250_000):
+    def __init__(self, vocabulary_path: str, remembered: int = 600_000):
         with open(vocabulary_path, encoding="utf-8") as file:
             spec = json.load(file)
         letters = _byte_letters()
