@@ -10,12 +10,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import ensure_utc, new_run_dir
+from tidemark.session import ensure_session, new_run_dir
 from tidemark.sources.tables import read_table
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    ensure_utc(spark)
+    ensure_session(spark)
     return read_table(spark, data_dir, name)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import string
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -72,24 +73,28 @@ def train(
     the same way, so one number per passage and n-gram carries them.
     """
     ids: dict[str, int] = {}
-    words, starts, owner = [], [], []
+    words, starts, owner = array("i"), array("q"), array("i")
     for doc, text in enumerate(texts):
         own = [ids.setdefault(w, len(ids)) for w in words_of(text)]
         if own:
             begin = len(words)
             found = _passage_starts(len(own))
-            starts.extend(begin + found)
+            starts.extend((begin + found).tolist())
             owner.extend([doc] * len(found))
             words.extend(own)
     label = np.asarray(toxic, dtype=float)
     if not words or label.min() == label.max():
         rate = (label.sum() + 1) / (label.size + 2)
         return ToxicityModel(np.zeros(BUCKETS, dtype="f4"), float(np.log(rate / (1 - rate))))
-    features = [word_features(w) for w in ids]
-    counts = np.array([len(f) for f in features])
-    buckets, flat = np.unique(np.concatenate(features), return_inverse=True)
+    numbers, sizes = array("i"), array("i")
+    for word in ids:
+        found = word_features(word)
+        numbers.extend(found)
+        sizes.append(len(found))
+    counts = np.asarray(sizes, dtype=np.int64)
+    buckets, flat = np.unique(np.asarray(numbers), return_inverse=True)
     at = np.concatenate(([0], np.cumsum(counts)[:-1]))
-    words, starts, owner = np.array(words), np.array(starts), np.array(owner)
+    words, starts, owner = np.asarray(words), np.asarray(starts), np.asarray(owner)
     lengths = np.diff(starts, append=words.size)
     passage_of = np.repeat(np.arange(starts.size), lengths)
     passage_label = label[owner]
