@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ISO_DATETIME = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # Representable range of timestamps (years 0001 to 9999), in epoch units.
@@ -66,6 +66,10 @@ def iso_to_utc(text: Column) -> Column:
     with_time = F.when(has_time, text).otherwise(
         F.concat(F.substring(text, 1, 10), F.lit("T00:00"), F.substring(text, 11, 6))
     )
+    # Spark's cast needs seconds before a zone.
+    with_time = F.when(F.substring(with_time, 17, 1) == ":", with_time).otherwise(
+        F.concat(F.substring(with_time, 1, 16), F.lit(":00"), F.substring(with_time, 17, 6))
+    )
     instant = F.concat(with_time, F.when(zoned, F.lit("")).otherwise(F.lit("Z"))).try_cast(
         "timestamp"
     )

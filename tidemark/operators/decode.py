@@ -48,7 +48,10 @@ _INTEGER = "BIGINT"
 _STRING = "STRING"
 _NULL = "VOID"
 
-_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"^[+-]?[0-9]+\z"
+
+# Written behind a value before parsing; found again only if the value is all there is.
+_END = "end of message"
 
 
 def raw_table_of(topic: Column, specs: tuple[TableSpec, ...] = SHOP_TABLES) -> Column:
@@ -73,11 +76,18 @@ def drop_tombstones(messages: DataFrame) -> DataFrame:
 
 def parse_object(value: Column) -> Column:
     """The message value as a VARIANT when it is UTF-8 text holding one JSON
-    object, else NULL."""
+    object, else NULL.
+
+    The parser stops after the first value. To reject text behind it, the value is
+    parsed as the first of two array elements, the second being a known mark. Of
+    repeated keys the last one counts (a session setting, see ``ensure_session``)."""
     text = value.cast("string")
     core = F.btrim(text, F.lit(" \t\n\r"))
     looks_like_object = F.is_valid_utf8(text) & core.startswith("{") & core.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(text))
+    marked = F.concat(F.lit("["), text, F.lit(f', "{_END}"]'))
+    parsed = F.when(looks_like_object, F.try_parse_json(marked))
+    alone = F.try_variant_get(parsed, "$[1]", "string") == _END
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def _field_names(specs: tuple[TableSpec, ...]) -> list[str]:

@@ -70,6 +70,12 @@ def after_position(cursor: tuple[int, str, int, int]) -> Column:
     )
 
 
+def received_since(cursor: tuple[int, str, int, int]) -> Column:
+    """A filter on stored messages that keeps all events at or after the cursor's time.
+    It compares the stored column itself, so a scan can skip older row groups."""
+    return F.col("timestamp") >= F.timestamp_millis(F.lit(cursor[0]))
+
+
 def events_since(feed: DataFrame, cursor: tuple[int, str, int, int]) -> DataFrame:
     """Events strictly after the cursor, oldest first."""
     return feed.where(after_position(cursor)).orderBy(*[F.col(c).asc() for c in POSITION])

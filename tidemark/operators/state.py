@@ -142,6 +142,12 @@ def high_water(state: DataFrame, order: str = "_source_lsn") -> Column:
     return F.lit(0 if value is None else int(value)).cast("bigint")
 
 
+def high_water_of_log(raw: DataFrame) -> Column:
+    """The high water of the state that a change log builds with deletes ignored: its
+    largest non-delete LSN, found without ranking the log."""
+    return high_water(raw.where(F.col("_op") != "d"))
+
+
 def changes_after_high_water(raw: DataFrame, state: DataFrame) -> DataFrame:
     """Non-delete changes whose LSN lies above the state's high water.
 
@@ -149,7 +155,12 @@ def changes_after_high_water(raw: DataFrame, state: DataFrame) -> DataFrame:
     pushed-down range filter) but a late change whose LSN is below the high
     water is left out by definition. ``merge_changes`` has no such gap.
     """
-    return raw.where((F.col("_op") != "d") & (F.col("_source_lsn") > high_water(state)))
+    return changes_above(raw, high_water(state))
+
+
+def changes_above(raw: DataFrame, lsn: Column) -> DataFrame:
+    """Non-delete changes with an LSN above the given one."""
+    return raw.where((F.col("_op") != "d") & (F.col("_source_lsn") > lsn))
 
 
 def merge_changes(

@@ -16,7 +16,6 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +84,7 @@ class BuildResult:
         )
 
 
-def _model_frame(name: str, spark: SparkSession, data_dir: str, built: dict[str, DataFrame]) -> DataFrame:
+def model_frame(name: str, spark: SparkSession, data_dir: str, built: dict[str, DataFrame]) -> DataFrame:
     if name == "orders":
         return state.cleaned_orders(load(spark, data_dir, "orders_raw"))
     if name == "customers":
@@ -157,7 +156,7 @@ def run_build(spark: SparkSession, data_dir: str, target: str | None = None) ->
         if any(i in failed for i in inputs):
             return "skipped", None, time.monotonic() - t, step_start, _utc_now()
         try:
-            frame = materialize(_model_frame(name, spark, data_dir, built), f"{target}/{name}")
+            frame = materialize(model_frame(name, spark, data_dir, built), f"{target}/{name}")
             return "success", frame, time.monotonic() - t, step_start, _utc_now()
         except Exception:
             _log.exception("model %s failed; models that read it are skipped", name)
@@ -176,22 +175,22 @@ def run_build(spark: SparkSession, data_dir: str, target: str | None = None) ->
             results[name] = (name, "model", status, None, seconds, step_start, step_end)
     rows.extend(results[name] for name, _ in MODELS)
 
+    def run_check(check: tuple[str, str, str]) -> tuple[int, float, dt.datetime, dt.datetime]:
+        begun, t = _utc_now(), time.monotonic()
+        failures = _check_frame(*check, built).first()["failures"]
+        return failures, time.monotonic() - t, begun, _utc_now()
+
     runnable = [c for c in CHECKS if c[1] in built and (c[0] != "relationships" or "customers" in built)]
-    t = time.monotonic()
-    check_start = _utc_now()
-    counts: dict[str, int] = {}
-    if runnable:
-        union = reduce(DataFrame.unionByName, [_check_frame(*c, built) for c in runnable])
-        counts = {r["step"]: r["failures"] for r in union.collect()}
-    elapsed = (time.monotonic() - t) / max(len(runnable), 1)
-    now = _utc_now()
-    for test, table, column in CHECKS:
-        step = f"{test}_{table}_{column}"
-        if step in counts:
-            status = "pass" if counts[step] == 0 else "fail"
-            rows.append((step, "test", status, counts[step], elapsed, check_start, now))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        outcomes = dict(zip(runnable, pool.map(run_check, runnable), strict=True))
+    for check in CHECKS:
+        step = "_".join(check)
+        if check in outcomes:
+            failures, seconds, begun, ended = outcomes[check]
+            rows.append((step, "test", "fail" if failures else "pass", failures, seconds, begun, ended))
         else:
-            rows.append((step, "test", "skipped", None, 0.0, check_start, now))
+            now = _utc_now()
+            rows.append((step, "test", "skipped", None, 0.0, now, now))
 
     bad = any(r[2] in ("error", "fail", "skipped") for r in rows)
     finished = _utc_now()

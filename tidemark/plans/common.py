@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import ensure_utc
+from tidemark.session import ensure_session
 from tidemark.sources.tables import read_table
 
 # Default clock of the live views and monitors: midday on the last captured day.
@@ -25,5 +25,5 @@ CUTOFF = dt.datetime(2026, 6, 30, 23, 59, 59)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    ensure_utc(spark)
+    ensure_session(spark)
     return read_table(spark, data_dir, name)

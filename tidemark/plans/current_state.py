@@ -109,8 +109,8 @@ def changes_after_high_water(
     """Order changes above the high water of the state built from commits up to
     ``cutoff``; late changes below it are left out, by definition."""
     raw = load(spark, data_dir, "orders_raw")
-    target = state.cleaned_orders(raw.where(F.col("_ingested_at") <= _cutoff_lit(cutoff)))
-    return state.changes_after_high_water(raw, target)
+    built = raw.where(F.col("_ingested_at") <= _cutoff_lit(cutoff))
+    return state.changes_above(raw, state.high_water_of_log(built))
 
 
 MERGE_ORDER_CHANGES_SQL = CLEANED_ORDERS_SQL

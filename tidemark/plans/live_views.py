@@ -6,12 +6,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import live, state
 from tidemark.plans.common import AS_OF, PERIOD, load
 from tidemark.plans.current_state import CLEANED_CUSTOMERS_SQL, CLEANED_ORDERS_SQL
 from tidemark.session import new_run_dir
-from tidemark.sources.tables import export_csv
+from tidemark.sources.tables import export_csv, materialize
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,3 +262,56 @@ def export_revenue_by_day_csv(
         .csv(path)
         .orderBy("date")
     )
+
+
+DASHBOARD_COLUMNS = {
+    "period": "string", "part": "string", "label": "string", "orders": "bigint",
+    "value": "double", "drop": "bigint", "status": "string", "created_at": "string",
+}
+
+
+def live_dashboard(
+    spark: SparkSession, data_dir: str, period: str = PERIOD, as_of: dt.datetime = AS_OF
+) -> DataFrame:
+    """All live views of a period as one result, a row per part and label.
+
+    Orders and customers are ranked once and stored, so every part shows the same
+    snapshot under the same clock."""
+    orders = materialize(_orders(spark, data_dir), new_run_dir(spark, "dashboard-orders"))
+    customers = state.cleaned_customers(load(spark, data_dir, "customers_raw"))
+    views = live.live_dashboard(orders, customers, period, as_of)
+    used = live.period_bounds(period, as_of).period
+
+    def rows(part: str, df: DataFrame, **columns: str) -> DataFrame:
+        """``columns`` names the view's column for each column of the result."""
+        own = columns | {"period": None, "part": None}
+        return df.select(*[
+            (F.lit({"period": used, "part": part}[name]) if name in ("period", "part")
+             else F.col(own[name]) if name in own else F.lit(None)).cast(kind).alias(name)
+            for name, kind in DASHBOARD_COLUMNS.items()
+        ])
+
+    def by_name(df: DataFrame) -> DataFrame:
+        """A one-row view turned into a row per column."""
+        pairs = [
+            F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value"))
+            for c in df.columns if c != "period"
+        ]
+        return df.select(F.inline(F.array(*pairs)))
+
+    parts = [
+        rows("kpis", by_name(views["kpis"]), label="label", value="value"),
+        rows("kpis", by_name(views["active_customers"]), label="label", value="value"),
+        rows("deltas", by_name(views["deltas"]), label="label", value="value"),
+        rows("by_status", views["by_status"], label="status", orders="orders", value="revenue"),
+        rows("revenue_by_day", views["revenue_by_day"], label="date", orders="orders", value="revenue"),
+        rows("status_mix", views["status_mix"], label="status", orders="orders"),
+        rows("funnel", views["conversion_funnel"], label="stage", orders="reached", value="pct", drop="drop"),
+        rows("realized", by_name(views["realized_share"]), label="label", value="value"),
+        rows("recent_orders", views["recent_orders"], label="id", value="amount", status="status",
+             created_at="created_at"),
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

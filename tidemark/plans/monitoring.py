@@ -4,9 +4,11 @@ result can be stated in plain SQL."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators import feed, metrics, monitor, quality, state
 from tidemark.plans import metric_tables as mt
@@ -17,8 +19,12 @@ from tidemark.plans.current_state import (
     CURRENT_ORDER_ITEMS_SQL,
     CURRENT_PRODUCTS_SQL,
 )
+from tidemark.session import new_run_dir
+from tidemark.sources.tables import materialize
 from tidemark.specs import RAW_TABLES
 
+_log = logging.getLogger(__name__)
+
 # Default clock of the monitors: the last second of the captured span.
 MONITOR_AS_OF = dt.datetime(2026, 12, 31, 23, 59, 59)
 # Default feed cursor: the first position received on 2026-12-01 (UTC).
@@ -28,15 +34,21 @@ FILTER_KIND = "UPDATE"
 _AS_OF_SQL = f"TIMESTAMP '{MONITOR_AS_OF:%Y-%m-%d %H:%M:%S}'"
 
 
-def _raw_tables(spark: SparkSession, data_dir: str, skip_unreadable: bool = False) -> dict[str, DataFrame]:
-    tables = {}
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: load(spark, data_dir, name) for name in RAW_TABLES}
+
+
+def _commit_times(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Distinct commit times of every raw table that can be read. Damaged files show
+    only when they are read, so each table is read here, one short row per commit."""
+    times = {}
     for name in RAW_TABLES:
         try:
-            tables[name] = load(spark, data_dir, name)
-        except AnalysisException:
-            if not skip_unreadable:
-                raise
-    return tables
+            commits = load(spark, data_dir, name).select("_ingested_at").distinct()
+            times[name] = materialize(commits, new_run_dir(spark, f"commits-{name}"))
+        except (PySparkException, Py4JJavaError) as problem:
+            _log.warning("table %s cannot be read: %s", name, type(problem).__name__)
+    return times
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +69,8 @@ def events_since(
     spark: SparkSession, data_dir: str, cursor: tuple[int, str, int, int] = CURSOR
 ) -> DataFrame:
     """Feed events after a client's cursor, oldest first."""
-    return feed.events_since(_feed(spark, data_dir), cursor)
+    messages = load(spark, data_dir, "change_messages").where(feed.received_since(cursor))
+    return feed.events_since(feed.event_feed(messages), cursor)
 
 
 def filter_events(spark: SparkSession, data_dir: str, kind: str = FILTER_KIND) -> DataFrame:
@@ -95,7 +108,7 @@ COMMIT_COUNT_SQL = "SELECT CAST(" + " + ".join(
 
 def commit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total append commits over the four raw tables; unreadable tables add nothing."""
-    return monitor.commit_count(_raw_tables(spark, data_dir, skip_unreadable=True))
+    return monitor.commit_count(_commit_times(spark, data_dir))
 
 
 CHANGE_VOLUME_BY_DAY_SQL = " UNION ALL ".join(
@@ -147,18 +160,31 @@ def health_stats(
     report: DataFrame | None = None,
 ) -> DataFrame:
     """One-row health summary over the same data and clock."""
-    raw = _raw_tables(spark, data_dir, skip_unreadable=True)
-    lag = monitor.landing_lag(raw["orders_raw"], as_of)
+    commits = _commit_times(spark, data_dir)
+    if "orders_raw" in commits:
+        orders = load(spark, data_dir, "orders_raw")
+    else:
+        orders = spark.createDataFrame([], "_source_ts timestamp_ntz")
+    lag = monitor.landing_lag(orders, as_of)
     counters = feed.event_counters(_feed(spark, data_dir), as_of)
-    return monitor.health_stats(lag, counters, monitor.commit_count(raw), report)
+    return monitor.health_stats(lag, counters, monitor.commit_count(commits), report)
+
+
+def _current_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Current customers, products, orders and order lines, ranked once and stored, so
+    that any number of checks reads them without ranking the logs again."""
+    tables = {
+        "customers": state.cleaned_customers(load(spark, data_dir, "customers_raw")),
+        "products": state.current_products(load(spark, data_dir, "products_raw")),
+        "orders": state.cleaned_orders(load(spark, data_dir, "orders_raw")),
+        "order-items": state.current_order_items(load(spark, data_dir, "order_items_raw")),
+    }
+    return [materialize(df, new_run_dir(spark, f"current-{name}")) for name, df in tables.items()]
 
 
 def _outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The two cleaned tables and five metric tables, from one read of the logs."""
-    orders = state.cleaned_orders(load(spark, data_dir, "orders_raw"))
-    customers = state.cleaned_customers(load(spark, data_dir, "customers_raw"))
-    items = state.current_order_items(load(spark, data_dir, "order_items_raw"))
-    products = state.current_products(load(spark, data_dir, "products_raw"))
+    """The two cleaned tables and five metric tables, each log ranked once."""
+    customers, products, orders, items = _current_tables(spark, data_dir)
     return {
         "orders": orders,
         "customers": customers,
@@ -286,12 +312,7 @@ CHECK_SOURCE_CONSTRAINTS_SQL = " UNION ALL ".join(
 
 def check_source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per source-database constraint over current state (21 rules)."""
-    return quality.check_source_constraints(
-        state.cleaned_customers(load(spark, data_dir, "customers_raw")),
-        state.current_products(load(spark, data_dir, "products_raw")),
-        state.cleaned_orders(load(spark, data_dir, "orders_raw")),
-        state.current_order_items(load(spark, data_dir, "order_items_raw")),
-    )
+    return quality.check_source_constraints(*_current_tables(spark, data_dir))
 
 
 

@@ -17,10 +17,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, which all time arithmetic here assumes."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def ensure_session(spark: SparkSession) -> SparkSession:
+    """Set what all jobs here assume: UTC as the session time zone, and JSON objects
+    that may repeat a key (the last one counts)."""
+    for key, value in (
+        ("spark.sql.session.timeZone", "UTC"),
+        ("spark.sql.variant.allowDuplicateKeys", "true"),
+    ):
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -20,6 +20,9 @@ from tidemark.specs import MESSAGE_SCHEMA, TOPIC_PATTERN
 # Live ingest flushes when this many messages wait or this many seconds pass.
 FLUSH_EVENTS = 100
 FLUSH_SECONDS = 30
+# File streams skip files older than this behind the newest one; a backfill may
+# bring files of any age, so the limit lies a century back.
+MAX_FILE_AGE = "36500d"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -46,6 +49,13 @@ class MessageSource:
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
+    @staticmethod
+    def flush_options() -> dict[str, str]:
+        return {
+            "minOffsetsPerTrigger": str(FLUSH_EVENTS),
+            "maxTriggerDelay": f"{FLUSH_SECONDS}s",
+        }
+
     def stream(
         self,
         spark: SparkSession,
@@ -53,16 +63,17 @@ class MessageSource:
         pattern: str = TOPIC_PATTERN,
         starting: str = "earliest",
         max_files_per_trigger: int | None = None,
+        flush: bool = True,
     ) -> DataFrame:
-        """Messages of the given topics (or all matching ``pattern``) as a stream."""
+        """Messages of the given topics (or all matching ``pattern``) as a stream.
+
+        With ``flush``, a broker batch waits for 100 messages or 30 seconds."""
         if self.fmt == "kafka":
             reader = (
                 spark.readStream.format("kafka")
                 .option("kafka.bootstrap.servers", self.location)
                 .option("startingOffsets", starting)
-                # Flush policy: a batch once 100 messages wait, or after 30 s.
-                .option("minOffsetsPerTrigger", str(FLUSH_EVENTS))
-                .option("maxTriggerDelay", f"{FLUSH_SECONDS}s")
+                .options(**(self.flush_options() if flush else {}))
                 .options(**self.options)
             )
             if topics:
@@ -70,7 +81,8 @@ class MessageSource:
             else:
                 reader = reader.option("subscribePattern", pattern)
             return reader.load().select(*MESSAGE_SCHEMA.fieldNames())
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).format(self.fmt).options(**self.options)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).format(self.fmt)
+        reader = reader.option("maxFileAge", MAX_FILE_AGE).options(**self.options)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         messages = reader.load(stream_path(spark, self.location))
@@ -96,7 +108,7 @@ def table_stream(
     spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stored table read as a stream of its files."""
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(stream_path(spark, path))

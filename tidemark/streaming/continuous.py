@@ -66,10 +66,15 @@ class DailyRevenueStream:
         previous = self.orders.latest_before(batch_id)
         old_state = self.orders.read(previous) if previous is not None else None
         new_state = self.orders.merge(batch_id, changes)
-        touched = changes.select("id").distinct()
-        days = _date_of(new_state.join(touched, "id", "left_semi"))
+        touched = changes.select(F.col("id").alias("_id")).distinct()
+
+        def days_of(orders: DataFrame) -> DataFrame:
+            # Changes without an id form one order, so NULL must meet NULL.
+            return _date_of(orders.join(touched, F.col("id").eqNullSafe(F.col("_id")), "left_semi"))
+
+        days = days_of(new_state)
         if old_state is not None:
-            days = days.unionByName(_date_of(old_state.join(touched, "id", "left_semi")))
+            days = days.unionByName(days_of(old_state))
         # One row per calendar day the batch touched: bounded by the span of
         # order dates, not by order volume, so it is broadcast to every task.
         days = F.broadcast(days.distinct())
@@ -103,10 +108,10 @@ def feed_tail(messages: DataFrame) -> DataFrame:
 
 
 def live_feed(spark, source: MessageSource) -> DataFrame:
-    """The live feed of a broker: every topic, starting at the latest offset
+    """The live feed of a broker: the shop's topics, without waiting for more, starting at the latest offset
     (only changes from now on), stamped with receipt times. Stored message
     folders have no offsets, so a file source is read from its start."""
-    return feed_tail(source.stream(spark, pattern=".*", starting="latest"))
+    return feed_tail(source.stream(spark, starting="latest", flush=False))
 
 
 @dataclass

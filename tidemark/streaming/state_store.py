@@ -13,6 +13,7 @@ late cannot bring a deleted key back.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,11 @@ class StateStore:
     deletes: str = state.IGNORE
     key: str = "id"
     keep: int = 3
-    """Versions kept: older versions this store wrote itself are removed."""
-    _written: list[int] = field(default_factory=list, repr=False)
+    keep_seconds: float = 24 * 3600
+    """A version goes once ``keep`` newer ones exist and the last reader that could
+    have started on it has had ``keep_seconds`` to finish. Only versions that this
+    store wrote itself are removed; those of earlier runs stay for a storage rule."""
+    _written: dict[int, float] = field(default_factory=dict, repr=False)
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, deletes: str = state.IGNORE) -> "StateStore":
@@ -74,21 +78,21 @@ class StateStore:
     def write_version(self, version: int, rows: DataFrame) -> DataFrame:
         path = self.version_path(version)
         rows.write.mode("overwrite").parquet(path)
-        if version not in self._written:
-            self._written.append(version)
+        self._written[version] = time.monotonic()
         self._drop_old_versions()
         return self.spark.read.parquet(path)
 
     def _drop_old_versions(self) -> None:
-        """Remove versions written by this store beyond the newest ``keep``
-        (a retried batch needs only the version before it)."""
-        if len(self._written) <= self.keep:
-            return
+        """Remove versions that no reader can still hold (see ``keep_seconds``)."""
         _, fs = self._fs()
         jvm = self.spark.sparkContext._jvm
-        for version in sorted(self._written)[: -self.keep]:
+        order = sorted(self._written)
+        for version, newer in zip(order[: -self.keep], order[1:], strict=False):
+            # Readers start on a version until the next one is there.
+            if time.monotonic() - self._written[newer] < self.keep_seconds:
+                break
             fs.delete(jvm.org.apache.hadoop.fs.Path(self.version_path(version)), True)
-            self._written.remove(version)
+            del self._written[version]
 
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self.version_path(version))
