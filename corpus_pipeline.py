@@ -39,7 +39,7 @@ def near_duplicates_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the documents by source; those of small sources up to twice."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    return mixing.mix_sources(docs, draw_col="_draw").select(docs.columns)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
     chars = np.where(_is_letter()[chars], chars, GAP)
     kept = np.ones(chars.size, dtype=bool)
-    kept[1:] = (chars[1:] != GAP) | (chars[:-1] != GAP)  # one gap between two words
+    # One gap between two words, and at both ends of every text.
+    kept[1:] = (chars[1:] != GAP) | (chars[:-1] != GAP) | (owner[1:] != owner[:-1])
     chars, owner = chars[kept], owner[kept]
     present = np.zeros(0x110000, dtype=np.int64)
     present[chars] = 1

@@ -153,7 +153,8 @@ def mix_sources(
     tokens: Column | None = None,
     draw_col: str = "draw",
 ) -> DataFrame:
-    """The mixed documents: all input columns plus the struct ``draw``.
+    """The mixed documents: all input columns plus the struct ``draw``, which replaces
+    a column of that name.
 
     ``draw`` holds ``n_tokens``, ``weight`` (of the source), ``turn`` (which pass over
     the source, from 0), ``block`` (from 0) and ``place``, the order inside a block.
@@ -175,7 +176,7 @@ def mix_sources(
         .select("*", F.explode(turns).alias("turn"))
         .where((F.col("turn") < F.col("full")) | (place <= F.col("last")))
         .select(
-            "doc.*",
+            *[F.col("doc")[c].alias(c) for c in docs.columns if c != draw_col],
             F.struct(
                 "n_tokens", "weight", F.col("turn").cast("int").alias("turn"),
                 F.least(F.floor(along / F.col("passes") * blocks), F.lit(blocks - 1)).alias("block"),
