@@ -11,6 +11,7 @@ from helpers import assert_same_rows, duck
 from message_model import decode as model_decode
 from message_model import status as model_status
 
+from tidemark.functions import times
 from tidemark.operators import decode
 from tidemark.plans import decoding
 from tidemark.specs import CUSTOMERS, MESSAGE_SCHEMA, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -131,3 +132,35 @@ def test_unwrap_matches_sql(spark, sf_mid):
                                      (decoding.drop_tombstones, decoding.DROP_TOMBSTONES_SQL)])
 def test_routing_matches_sql(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir).collect(), duck(sql, odd_dir))
+
+
+def test_json_objects_are_whole_values(spark):
+    # Made-up values around the limits of the JSON rule.
+    cases = {
+        '{"id":1}': '{"id":1}', ' {"id":1}\n': '{"id":1}', '{"id":1,"id":2}': '{"id":2}',
+        '{"id":1} {"id":2}': None, '{"id":1},{"id":2}': None, '{"id":1} x}': None, "[1]": None, "": None,
+    }
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    found = df.select("t", decode.parse_object(df["t"].cast("binary")).cast("string").alias("v")).collect()
+    assert {r["t"]: r["v"] for r in found} == cases
+
+
+def test_short_iso_times(spark):
+    cases = {
+        "2024-01-01": dt.datetime(2024, 1, 1), "2024-01-01T10:00": dt.datetime(2024, 1, 1, 10),
+        "2024-01-01T10:00Z": dt.datetime(2024, 1, 1, 10), "2024-01-01 10:00-07:00": dt.datetime(2024, 1, 1, 17),
+        "2024-01-01+05:30": dt.datetime(2023, 12, 31, 18, 30), "2024-01-01\n": None, "2024-01-01T10": None,
+    }
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    found = df.select("t", times.iso_to_utc(df["t"]).alias("v")).collect()
+    assert {r["t"]: r["v"] for r in found} == cases
+
+
+def test_dead_letter_summary_counts_per_topic_and_reason(spark, odd_dir):
+    expected = {}
+    for m in _messages(odd_dir):
+        s, _ = model_status(m["topic"], m["value"])
+        if s not in ("accepted", "tombstone"):
+            expected.setdefault((m["topic"], s), []).append(m["timestamp"].replace(tzinfo=None))
+    got = decoding.dead_letter_summary(spark, odd_dir).collect()
+    assert {(r["topic"], r["reason"]): r["messages"] for r in got} == {k: len(v) for k, v in expected.items()}

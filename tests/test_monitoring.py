@@ -139,3 +139,22 @@ def test_order_total_mismatches_match_sql(spark, data_root, folder):
     data_dir = str(data_root / folder)
     got = mon.order_total_mismatches(spark, data_dir).collect()
     assert_same_rows(got, duck(mon.ORDER_TOTAL_MISMATCHES_SQL, data_dir))
+
+
+def test_damaged_tables_add_nothing(spark, sf_small, tmp_path):
+    for name in ("customers_raw", "order_items_raw", "change_messages"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf_small}/{name}.parquet")
+    # Made-up damage: the file ends after its first bytes; orders_raw is missing.
+    (tmp_path / "products_raw.parquet").write_bytes(b"PAR1 not a table")
+    whole = sum(
+        len(set(pq.read_table(f"{sf_small}/{t}.parquet")["_ingested_at"].to_pylist()))
+        for t in ("customers_raw", "order_items_raw")
+    )
+    assert mon.commit_count(spark, str(tmp_path)).first()["commits"] == whole
+    stats = mon.health_stats(spark, str(tmp_path)).first()
+    assert stats["commit_count"] == whole and stats["lag_ms"] is None
+
+
+def test_each_log_is_ranked_once_for_checks(spark, sf_small):
+    for job in (mon.check_source_constraints, mon.check_not_null, mon.check_unique):
+        assert "row_number" not in job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()

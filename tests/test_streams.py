@@ -3,6 +3,11 @@ the build job; the snapshot seeder's round trip."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import time
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from helpers import assert_same_rows, duck
@@ -12,7 +17,7 @@ from tidemark.operators import decode, feed, metrics, state
 from tidemark.plans import build, current_state, decoding, monitoring, streams
 from tidemark.session import new_run_dir
 from tidemark.sources.messages import MessageSource, table_stream
-from tidemark.specs import ORDERS, PRODUCTS, SHOP_TABLES
+from tidemark.specs import MESSAGE_SCHEMA, ORDERS, PRODUCTS, SHOP_TABLES
 from tidemark.streaming import continuous, ingest
 from tidemark.streaming.state_store import StateStore
 
@@ -70,7 +75,8 @@ def test_ingest_job_lands_every_accepted_message(spark, sf_small):
 def test_order_state_stream_equals_rebuild(spark, odd_dir, tmp_path, deletes):
     _split_copy(f"{odd_dir}/orders_raw.parquet", tmp_path, 4)
     root = new_run_dir(spark, "order-stream-test")
-    job = continuous.OrderStateStream(StateStore(spark, f"{root}/state", deletes=deletes), f"{root}/ck")
+    store = StateStore(spark, f"{root}/state", deletes=deletes, keep_seconds=0)
+    job = continuous.OrderStateStream(store, f"{root}/ck")
     changes = table_stream(spark, str(tmp_path), ORDERS.raw_schema(), max_files_per_trigger=1)
     job.start(changes, DRAIN).awaitTermination()
     assert job.store.versions() == [1, 2, 3]  # four batches ran; the oldest version was dropped
@@ -232,9 +238,93 @@ def test_failed_model_skips_its_dependents(spark, sf_small, monkeypatch):
             raise RuntimeError("made-up failure for the test")
         return original(name, *args)
 
-    original = build._model_frame
-    monkeypatch.setattr(build, "_model_frame", broken)
+    original = build.model_frame
+    monkeypatch.setattr(build, "model_frame", broken)
     report = {r["step"]: r["status"] for r in build.build_layers(spark, sf_small).collect()}
     assert report["orders"] == "error" and report["customers"] == "success"
     assert all(report[m] == "skipped" for m in ("daily_revenue", "customer_ltv", "order_funnel", "revenue_by_city"))
     assert report["top_products"] == "success" and report["run"] == "error"
+
+
+def test_old_files_are_not_skipped(spark, odd_dir, tmp_path):
+    folder = tmp_path / "messages"
+    folder.mkdir()
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    _split_copy(f"{odd_dir}/change_messages.parquet", staged, 2)
+    (staged / "part-000.parquet").rename(folder / "part-000.parquet")
+    layout = ingest.IngestLayout(new_run_dir(spark, "old-files"))
+    source = MessageSource(str(folder))
+    ingest.await_all(ingest.start_ingest(spark, source, layout, trigger=DRAIN))
+    late = staged / "part-001.parquet"
+    month_ago = time.time() - 30 * 86400
+    os.utime(late, (month_ago, month_ago))
+    late.rename(folder / late.name)
+    ingest.await_all(ingest.start_ingest(spark, source, layout, trigger=DRAIN))
+    accepted = decode.classify(spark.read.parquet(f"{odd_dir}/change_messages.parquet")).where(
+        F.col("_status") == decode.ACCEPTED)
+    assert ingest.landed_summary(spark, layout).count() == accepted.count()
+
+
+def test_backfill_writes_one_file_per_day(spark, sf_small, tmp_path):
+    layout = ingest.IngestLayout(new_run_dir(spark, "files-per-day"))
+    source = MessageSource(f"{sf_small}/change_messages.parquet")
+    ingest.await_all(ingest.start_ingest(spark, source, layout, trigger=DRAIN))
+    days = list(Path(layout.raw("orders_raw")).glob("_source_ts_day=*"))
+    assert days and all(len(list(day.glob("part-*.parquet"))) == 1 for day in days)
+
+
+def test_daily_revenue_stream_follows_orders_without_id(spark, tmp_path):
+    # Made-up changes: the order without id moves to another day in the second batch.
+    raw = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/orders_raw.parquet").schema
+    def change(key, lsn, day):
+        at = dt.datetime(2026, 1, day)
+        values = {"id": key, "customer_id": 1, "status": "pending", "total_cents": 500, "created_at": at,
+                  "updated_at": at, "_op": "c", "_event_ts": at, "_source_ts": at, "_source_lsn": lsn,
+                  "_deleted": False, "_ingested_at": at}
+        return tuple(values[f.name] for f in raw.fields)
+    batches = [[change(None, 1, 3), change(5, 2, 5)], [change(None, 3, 1), change(6, 4, 5)]]
+    root = new_run_dir(spark, "null-ids")
+    job = continuous.DailyRevenueStream(
+        StateStore(spark, f"{root}/orders"), StateStore(spark, f"{root}/daily"), f"{root}/ck")
+    seen = []
+    for number, rows in enumerate(batches):
+        seen += rows
+        job.on_batch(spark.createDataFrame(rows, raw), number)
+        whole = metrics.daily_revenue(state.cleaned_orders(spark.createDataFrame(seen, raw)))
+        assert_same_rows(job.current().collect(), whole.collect())
+
+
+def test_state_versions_outlive_their_readers(spark):
+    rows = spark.range(3)
+    store = StateStore(spark, new_run_dir(spark, "versions"))
+    store.write_version(0, rows)
+    reader = store.current()
+    for version in range(1, 8):
+        store.write_version(version, rows)
+    assert reader.count() == 3
+    brief = StateStore(spark, new_run_dir(spark, "versions"), keep_seconds=0)
+    for version in range(6):
+        brief.write_version(version, rows)
+    assert brief.versions() == [3, 4, 5]
+
+
+def test_build_replaces_its_target(spark, sf_small):
+    target = new_run_dir(spark, "layers")
+    build.run_build(spark, sf_small, target)
+    orders = spark.read.parquet(f"{target}/orders").collect()
+    second = build.run_build(spark, sf_small, target).summary().collect()
+    assert_same_rows(spark.read.parquet(f"{target}/orders").collect(), orders)
+    times = [r["execution_time"] for r in second if r["kind"] == "test"]
+    assert len(second) == 22
+    assert len(set(times)) > 7
+
+
+def test_live_feed_reads_shop_topics_without_waiting(spark, monkeypatch):
+    asked = {}
+    def stream(self, spark, **options):
+        asked.update(options)
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.location)
+    monkeypatch.setattr(MessageSource, "stream", stream)
+    continuous.live_feed(spark, MessageSource(f"{os.environ['TEST_DATA_DIR']}/sf0.001/change_messages.parquet"))
+    assert asked == {"starting": "latest", "flush": False}
