@@ -36,9 +36,9 @@ SIGNS = string.punctuation + "«»“”„‘’–—…¡¿"
 def word_features(word: str) -> list[int]:
     """Hash buckets of the word's character n-grams, with marks at both ends."""
     marked = f"<{word}>"
-    grams = {marked}
-    for size in NGRAMS:
-        grams.update(marked[i : i + size] for i in range(len(marked) - size + 1))
+    size = len(marked)
+    grams = {marked[i : i + n] for n in NGRAMS for i in range(size - n + 1)}
+    grams.add(marked)
     return [zlib.crc32(gram.encode()) % BUCKETS for gram in grams]
 
 
@@ -60,9 +60,6 @@ class ToxicityModel:
     grams: np.ndarray
     bias: float
 
-    def word(self, word: str) -> float:
-        return float(self.grams[word_features(word)].mean())
-
 
 def train(
     texts: list[str | None], toxic: list[int], size: int = 8, steps: int = 80, seed: int = 1
@@ -136,11 +133,16 @@ def train(
 class Scorer:
     """Scores texts with a model and remembers the words it has seen."""
 
-    def __init__(self, model: ToxicityModel, remembered: int = 400_000):
+    def __init__(self, model: ToxicityModel, remembered: int = 1_000_000):
         self.model = model
-        self.words = Memory(model.word, remembered)
+        self.grams = model.grams.tolist()
+        self.words = Memory(self._word, remembered)
         self.pieces = Memory(self._piece, remembered)
 
+    def _word(self, word: str) -> float:
+        found = word_features(word)
+        return sum(map(self.grams.__getitem__, found)) / len(found)
+
     def _piece(self, piece: str) -> float:
         word = piece.strip(SIGNS)
         return self.words[word] if word else np.nan
