@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import store, whole_groups
@@ -32,6 +32,8 @@ BLANK_BYTES = (0x20, *range(0x09, 0x0E))
 BITS = 4  # kept of every minimum
 ROWS = 5  # minima in a band
 SEED = 6
+FILTER_BITS = 1 << 23  # one megabyte, whatever the size of the corpus
+PART_BITS = 1 << 15  # of one bitmap in Spark
 
 
 @dataclass(frozen=True)
@@ -221,6 +223,27 @@ def _links(members: DataFrame, rule: NearDuplicates) -> DataFrame:
     return dealt.mapInPandas(compare, f"a {kind}, b {kind}")
 
 
+def _perhaps_among(ids: DataFrame, key: Column) -> Column:
+    """False only for keys that are not in ``ids``, so that the join behind it moves few
+    texts. The ids are marked in a bitmap of FILTER_BITS; with very many ids it lets
+    more keys through, which the join then drops."""
+    place = F.pmod(F.xxhash64(ids.columns[0]), F.lit(FILTER_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    marks = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), dtype=np.uint8)
+    for row in parts.collect():
+        marks[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    marks = marks.ravel()
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((marks[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return marked(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     rule: NearDuplicates = NearDuplicates(),
@@ -257,6 +280,7 @@ def near_duplicate_groups(
     kind = signed.schema["doc"].dataType.simpleString()
     wanted = buckets.select("doc").distinct()
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    texts = texts.where(_perhaps_among(wanted, F.col("doc")))
     sets = texts.join(wanted, "doc", "left_semi").mapInPandas(
         as_sets, f"doc {kind}, shingles binary"
     )
