@@ -209,6 +209,16 @@ def test_toxicity_of_unseen_spellings():
     assert all(0 <= scorer.score(t) < 0.7 for t in (None, "", "!!!", "漢字"))
 
 
+def test_toxicity_learns_every_insult_of_a_document():
+    pick = random.Random(2)
+    insults = "gromblat vexiru plonquist dazzog kwimbery ushtofel".split()  # made up for the test
+    toxic = [" ".join(f"{sentence(pick, CLEAN, 10)} {word}" for word in pick.sample(insults, 3)) for _ in range(40)]
+    clean = [sentence(pick, CLEAN, pick.randint(5, 80)) for _ in range(80)]
+    scorer = toxicity.Scorer(toxicity.train(toxic + clean, [1] * 40 + [0] * 80))
+    assert all(scorer.score(f"{sentence(pick, CLEAN, 50)} {word}.") >= 0.7 for word in insults)
+    assert max(scorer.score(sentence(pick, CLEAN, 400)) for _ in range(20)) < 0.5
+
+
 def test_toxicity_takes_awkward_rows(spark):
     labels = spark.createDataFrame([(3, 1), (4, 0), (5, None), (None, 1)], "doc_id long, toxic int")
     docs = awkward(spark)

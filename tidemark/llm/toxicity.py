@@ -7,8 +7,9 @@ the passage is toxic. Embeddings and softmax are trained together. A document is
 toxic as its worst passage; a long clean text around an insult doesn't hide it.
 
 Only documents carry labels. Training therefore starts with every passage of a toxic
-document as an example, then keeps each such document's worst passage. Clean documents
-teach with all their passages, and most with the one that looks worst.
+document as an example, then leans on those that look toxic by then, so that every
+insult in a document is learned and not only its worst. Clean documents teach with all
+their passages, and most with the one that looks worst.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ BUCKETS = 1 << 18
 NGRAMS = (3, 4, 5, 6)
 PASSAGE = 2  # words; short, as a single word makes a text toxic
 DECAY = 1e-5  # pull of unneeded embeddings towards zero
+FEW_DECAY = 3e-3  # the same, shared among the toxic examples; rules if there are few
 SIGNS = string.punctuation + "«»“”„‘’–—…¡¿"
 
 
@@ -97,29 +99,31 @@ def train(
     passage_label = label[owner]
     docs_from = np.flatnonzero(np.diff(owner, prepend=-1))
     passages = np.diff(docs_from, append=owner.size)
+    even = 1 / np.repeat(passages, passages)
 
     random = np.random.default_rng(seed)
     embed = random.normal(0, 0.01, (buckets.size, size))
     weigh = random.normal(0, 1.0, size)
     bias = 0.0
+    decay = max(DECAY, FEW_DECAY / label.sum())
     state = [np.zeros_like(embed), np.zeros_like(weigh), 0.0]
     for step in range(steps):
         gram = embed @ weigh
         by_word = np.add.reduceat(gram[flat], at) / counts
         odds = np.add.reduceat(by_word[words], starts) / lengths + bias
-        tops = np.repeat(np.maximum.reduceat(odds, docs_from), passages)
-        if step < steps // 4:
-            weight = 1 / np.repeat(passages, passages)
-        else:
-            weight = (odds == tops).astype(float)
-            clean = passage_label == 0
-            weight[clean] += 1 / np.repeat(passages, passages)[clean]
+        chance = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+        weight = even.copy()
+        if step >= steps // 4:
+            squares = chance**2
+            toxic_looking = squares / np.repeat(np.add.reduceat(squares, docs_from), passages)
+            worst = odds == np.repeat(np.maximum.reduceat(odds, docs_from), passages)
+            weight = np.where(passage_label == 1, toxic_looking, even + worst)
         for kind in (0, 1):
             weight[passage_label == kind] /= max(weight[passage_label == kind].sum(), 1)
-        error = weight * (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - passage_label)
+        error = weight * (chance - passage_label)
         per_word = np.bincount(words, (error / lengths)[passage_of], minlength=len(ids)) / counts
         per_gram = np.bincount(flat, np.repeat(per_word, counts), minlength=buckets.size)
-        slopes = [np.outer(per_gram, weigh) + DECAY * embed, per_gram @ embed, error.sum()]
+        slopes = [np.outer(per_gram, weigh) + decay * embed, per_gram @ embed, error.sum()]
         # Adagrad: rare n-grams take as long steps as frequent ones.
         state = [s + g * g for s, g in zip(state, slopes, strict=True)]
         embed -= 0.5 * slopes[0] / np.sqrt(state[0] + 1e-16)
