@@ -19,6 +19,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -163,13 +164,19 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
 
 
+@lru_cache(maxsize=1)
+def _scorer(grams: bytes, bias: float) -> Scorer:
+    """The model's scorer in this process, so that later tasks know the words of earlier ones."""
+    return Scorer(ToxicityModel(np.frombuffer(grams, dtype="f4"), bias))
+
+
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of every whole text. Null, empty and wordless texts get the
     score of a text without evidence."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = Scorer(model)
+        scorer = _scorer(model.grams.tobytes(), model.bias)
         for texts in batches:
             yield pd.Series([scorer.score(t) for t in texts], dtype="f8")
 
