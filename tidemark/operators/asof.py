@@ -7,12 +7,12 @@ equi-join on the key would pair every event with every version of its key,
 which explodes for a hot key; a window per key would put a hot key in one task.
 
 Instead, events and versions are merged into one timeline cut into chunks of
-one key and one UTC day. Each chunk is forward-filled on its own (a window per
-chunk), so a hot key's rows spread over as many tasks as it has active days.
-What crosses a day boundary travels through a small table with one row per
-(key, active day): the value in force at the end of each earlier day, and the
-key's first value. Its window per key holds one row per active day, which the
-calendar bounds however many rows the key has. Nothing is paired.
+one key and one span of ``CHUNK_SECONDS``. Each chunk is forward-filled on its
+own (a window per chunk), so a hot key's rows spread over as many tasks as it
+has active spans. What crosses a boundary travels through a small table with
+one row per (key, active span): the value in force at the end of each earlier
+span, and the key's first value. Its window per key holds one row per active
+span, which the calendar bounds however many rows the key has. Nothing is paired.
 """
 
 from __future__ import annotations
@@ -21,6 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+CHUNK_SECONDS = 600  # about 50,000 chunks a year for a key that is always active
+
+
+def _chunk(time: str) -> Column:
+    """Number of the span that a time without zone lies in."""
+    since = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time).cast("timestamp_ntz"))
+    return F.floor(since / CHUNK_SECONDS)
+
 
 def value_as_of(
     events: DataFrame, versions: DataFrame, key: str, time: str, value: str
@@ -52,32 +60,32 @@ def value_as_of(
         )
     )
     placed = timeline.where(F.col("_k").isNotNull() & F.col("_t").isNotNull()).withColumn(
-        "_day", F.unix_date(F.to_date("_t"))
+        "_span", _chunk("_t")
     )
     order = [F.col("_t"), F.col("_kind")]
-    in_day = Window.partitionBy("_k", "_day").orderBy(*order).rowsBetween(
+    in_span = Window.partitionBy("_k", "_span").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    filled = placed.withColumn("_local", F.last("_v", ignorenulls=True).over(in_day))
+    filled = placed.withColumn("_local", F.last("_v", ignorenulls=True).over(in_span))
 
-    # One row per (key, active day): the day's last and first version, if any.
-    days = placed.groupBy("_k", "_day").agg(
+    # One row per (key, active span): the span's last and first version, if any.
+    spans = placed.groupBy("_k", "_span").agg(
         F.max(F.when(F.col("_kind") == 0, F.struct(*order, F.col("_v")))).alias("_last"),
         F.min(F.when(F.col("_kind") == 0, F.struct(*order, F.col("_v")))).alias("_first"),
     )
-    earlier_days = Window.partitionBy("_k").orderBy("_day").rowsBetween(
+    earlier_spans = Window.partitionBy("_k").orderBy("_span").rowsBetween(
         Window.unboundedPreceding, -1
     )
     whole_key = Window.partitionBy("_k")
-    carry = days.select(
+    carry = spans.select(
         "_k",
-        "_day",
-        F.last(F.col("_last._v"), ignorenulls=True).over(earlier_days).alias("_carry"),
+        "_span",
+        F.last(F.col("_last._v"), ignorenulls=True).over(earlier_spans).alias("_carry"),
         F.min("_first").over(whole_key).getField("_v").alias("_first_value"),
     )
     placed_events = (
         filled.where(F.col("_kind") == 1)
-        .join(carry, ["_k", "_day"], "left")
+        .join(carry, ["_k", "_span"], "left")
         .select(
             "_event.*",
             F.coalesce(F.col("_local"), F.col("_carry"), F.col("_first_value"))
@@ -114,50 +122,50 @@ def value_history(versions: DataFrame, key: str, value: str) -> DataFrame:
     ``version``, numbering a key's periods from 1. Consecutive versions with
     the same value (NULL included) form one period.
 
-    Work is split by (key, UTC day) as in ``value_as_of``: runs are found and
-    numbered inside each day, and the three facts that cross day boundaries
-    (the previous day's last value, the next day's first period start, the
-    periods before a day) travel through one-row-per-(key, active day) tables,
+    Work is split by (key, span) as in ``value_as_of``: runs are found and
+    numbered inside each span, and the three facts that cross boundaries
+    (the previous span's last value, the next span's first period start, the
+    periods before a span) travel through one-row-per-(key, active span) tables,
     so a key with very many versions never lands in one task."""
     v = versions.select(
         F.col(key).alias("_k"), F.col("_valid_from").alias("_t"), F.col(value).alias("_v")
-    ).withColumn("_day", F.unix_date(F.to_date("_t")))
-    in_day = Window.partitionBy("_k", "_day").orderBy("_t")
-    per_day = v.groupBy("_k", "_day").agg(
+    ).withColumn("_span", _chunk("_t"))
+    in_span = Window.partitionBy("_k", "_span").orderBy("_t")
+    per_span = v.groupBy("_k", "_span").agg(
         F.max(F.struct("_t", F.struct(F.col("_v").alias("v")).alias("b"))).alias("_last")
     )
-    days = Window.partitionBy("_k").orderBy("_day")
-    previous = per_day.select(
-        "_k", "_day", F.lag(F.col("_last.b")).over(days).alias("_prev_day_last")
+    spans = Window.partitionBy("_k").orderBy("_span")
+    previous = per_span.select(
+        "_k", "_span", F.lag(F.col("_last.b")).over(spans).alias("_prev_span_last")
     )
     marked = (
-        v.join(previous, ["_k", "_day"])
-        .withColumn("_before", F.lag(F.struct(F.col("_v").alias("v"))).over(in_day))
-        .withColumn("_before", F.coalesce("_before", "_prev_day_last"))
+        v.join(previous, ["_k", "_span"])
+        .withColumn("_before", F.lag(F.struct(F.col("_v").alias("v"))).over(in_span))
+        .withColumn("_before", F.coalesce("_before", "_prev_span_last"))
         .withColumn(
             "_starts",
             F.col("_before").isNull() | ~F.col("_before.v").eqNullSafe(F.col("_v")),
         )
     )
-    runs = marked.where("_starts").select("_k", "_day", "_t", "_v")
-    run_days = runs.groupBy("_k", "_day").agg(
+    runs = marked.where("_starts").select("_k", "_span", "_t", "_v")
+    run_spans = runs.groupBy("_k", "_span").agg(
         F.min("_t").alias("_first_start"), F.count(F.lit(1)).alias("_n")
     )
-    carry = run_days.select(
+    carry = run_spans.select(
         "_k",
-        "_day",
-        F.lead("_first_start").over(days).alias("_next_day_start"),
+        "_span",
+        F.lead("_first_start").over(spans).alias("_next_span_start"),
         F.coalesce(
-            F.sum("_n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_n").over(spans.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_runs_before"),
     )
     return (
-        runs.join(carry, ["_k", "_day"])
+        runs.join(carry, ["_k", "_span"])
         .select(
             F.col("_k").alias(key),
             F.col("_v").alias(value),
             F.col("_t").alias("valid_from"),
-            F.coalesce(F.lead("_t").over(in_day), F.col("_next_day_start")).alias("valid_to"),
-            (F.col("_runs_before") + F.row_number().over(in_day)).cast("int").alias("version"),
+            F.coalesce(F.lead("_t").over(in_span), F.col("_next_span_start")).alias("valid_to"),
+            (F.col("_runs_before") + F.row_number().over(in_span)).cast("int").alias("version"),
         )
     )
