@@ -38,6 +38,22 @@ def test_articles_of_all_pages_of_a_host(spark):
     assert wrappers.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_names_of_elements_never_hide_the_only_article(spark):
+    # Made-up pages: the part around "Text", and what else must stay out.
+    around = [
+        '<div class="content no-sidebar"><p>Text</p></div>', '<main class="with-sidebar"><p>Text</p></main>',
+        '<article class="post comments-open"><p>Text</p></article>', '<article class="promo"><p>Text</p></article>',
+        '<div id="sidebar"><article style="overflow: hidden"><p>Text</p></article></div>',
+        '<div title="not hidden"><p>Text</p></div>',
+        '<main><article><p>Text</p></article><div id="comments"><article><p>Reader</p></article></div></main>',
+    ]
+    rest = '<div class="cookie-notice">We use cookies</div><div class="site-footer">Imprint</div><div hidden>No</div>'
+    rows = [(n, f"http://h{n}.example/", f"<body>{part}{rest}</body>") for n, part in enumerate(around)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(pages).collect()}
+    assert found == dict.fromkeys(range(len(around)), "Text")
+
+
 def test_wrappers_align_into_optional_and_repeated_slots():
     read = [wrappers.page_wrapper([(p, t) for p, t in zip(path, text, strict=True)])
             for path, text in (("abc", "xyz"), ("abbd", "xyyz"))]

@@ -39,7 +39,11 @@ TOKENS = re.compile(
     r"|(?P<text>[^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|\b(hidden)\b""", re.IGNORECASE)
+# Names in class, id and role, and the attribute hidden; other values are passed over.
+ATTRIBUTE = re.compile(
+    r"""(?<![\w:-])(?:(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|(hidden)(?![\w:-]))|"[^"]*"|'[^']*'""",
+    re.IGNORECASE,
+)
 # Elements that run on inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s "
@@ -52,7 +56,8 @@ SELF_CLOSING = {
     "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
 BOUNDS = frozenset("ul ol dl table article section nav aside div body main footer header form".split())
-# Elements, and words in class, id or role, that mark what is not the article.
+# Elements, and names in class, id or role, that mark what is not the article. A name of
+# several words does if all of them are listed here or under PART_WORDS.
 OUTSIDE = frozenset(
     "head nav footer aside form button select dialog menu object svg canvas audio video".split()
 )
@@ -62,30 +67,58 @@ OUTSIDE_WORDS = frozenset(
     "notice notices popup promo promotion related replies search share sharing sidebar social sponsored "
     "sponsor subscribe toolbar hidden".split()
 )
+PART_WORDS = frozenset(
+    "area bar block bottom box button buttons container content inner items link links list main page post "
+    "posts primary section secondary site top widget widgets wrap wrapper".split()
+)
 ARTICLE = frozenset(("article", "main"))
 
 
 def _element(name: str, attributes: str) -> str:
-    """Name of an element with its class, id and role words, without numbers."""
-    marks = []
+    """Name of an element with its class, id and role names, without numbers."""
+    marks = set()
     for key, value, hidden in ATTRIBUTE.findall(attributes) if attributes else ():
-        marks += re.findall(r"[a-z]+", value.lower()) if key else [hidden.lower()]
-    return ".".join([name, *sorted(set(marks))])
+        for own in value.lower().split() if key else [hidden.lower()]:
+            marks.add("-".join(re.findall(r"[a-z]+", own)))
+    return ".".join([name, *sorted(marks - {""})])
 
 
-def _is_outside(path: str) -> bool:
-    """Whether any element of the path marks its content as not the article."""
-    in_article = False
-    for element in path.split("/"):
-        name, *words = element.split(".")
-        in_article |= name in ARTICLE
-        if name in OUTSIDE or (name == "header" and not in_article):
-            return True
-        if name not in ("body", "html") and not OUTSIDE_WORDS.isdisjoint(words):
+def _is_marked(names: list[str]) -> bool:
+    """Whether one of an element's names marks its content as not the article."""
+    for words in (set(name.split("-")) for name in names):
+        if not words.isdisjoint(OUTSIDE_WORDS) and words <= OUTSIDE_WORDS | PART_WORDS:
             return True
     return False
 
 
+@lru_cache(maxsize=1 << 16)
+def _place(path: str) -> tuple[bool, bool, int]:
+    """Whether a path leads through an article element, whether its content is outside
+    of any article, and how many names at or above the article element speak against it.
+    """
+    elements = [element.split(".") for element in path.split("/")]
+    articles = [i for i, (name, *_) in enumerate(elements) if name in ARTICLE]
+    last = articles[-1] if articles else -1
+    outside, against = False, 0
+    for i, (name, *names) in enumerate(elements):
+        outside |= name in OUTSIDE or (name == "header" and not (articles and articles[0] < i))
+        if name not in ("body", "html") and _is_marked(names):
+            outside |= i > last
+            against += i <= last
+    return bool(articles), outside, against
+
+
+def article_slots(paths: list[str]) -> list[bool]:
+    """Which slots of a page its article element holds; none if it has no such element.
+
+    Names never exclude a page's only article. Of several, those with the fewest names
+    against them count, so that teasers and reader comments in articles of their own
+    stay out."""
+    against = [n if inside and not outside else None for inside, outside, n in map(_place, paths)]
+    least = min((n for n in against if n is not None), default=-1)
+    return [n == least for n in against]
+
+
 def read_slots(page: str | None) -> list[tuple[str, str]]:
     """The page's blocks of text in order: the elements around each, and its text with
     character references decoded and white space turned into single spaces."""
@@ -209,13 +242,10 @@ def as_pattern(wrapper: list[Slot]) -> str:
 
 def main_slots(wrapper: list[Slot]) -> list[bool]:
     """Which slots of a wrapper hold the article."""
-    inside = [not _is_outside(s.path) for s in wrapper]
-    article = [
-        ok and any(e.split(".")[0] in ARTICLE for e in s.path.split("/"))
-        for ok, s in zip(inside, wrapper, strict=True)
-    ]
+    article = article_slots([s.path for s in wrapper])
     if any(article):
         return article
+    inside = [not _place(s.path)[1] for s in wrapper]
     changing = [ok and s.text is None for ok, s in zip(inside, wrapper, strict=True)]
     return changing if any(changing) else inside
 
