@@ -151,6 +151,15 @@ def test_winnowing_keeps_window_minima_and_finds_shared_passages():
     assert one & other
 
 
+def test_short_texts_resemble_their_edited_copies(spark):
+    pick = random.Random(6)
+    texts = [sentence(pick, CLEAN, 30)[:n] for n in range(20, 131)]
+    rows = [(t, t[: len(t) - len(t) // 4] + "".join(pick.choice("xyz") for _ in range(len(t) // 4))) for t in texts]
+    own, edited = (winnowing.fingerprint(F.col(c))["hashes"] for c in ("text", "edited"))
+    alike = spark.createDataFrame(rows, "text string, edited string").select(winnowing.likeness(own, edited)).collect()
+    assert min(r[0] for r in alike) > 0 and sum(r[0] for r in alike) > 0.5 * len(alike)
+
+
 def test_fingerprints_of_awkward_rows(spark):
     own = winnowing.fingerprint(F.col("text"))
     rows = awkward(spark).select("text", own.alias("f")).select("text", "f", winnowing.likeness(

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import U64, mix
 
-GRAM = 32  # a power of two
-WINDOW = 64  # a power of two
+# Short enough that three quarters of a text of 20 characters share a hash with it.
+GRAM = 8  # a power of two
+WINDOW = 8  # a power of two
 GUARANTEED = GRAM + WINDOW - 1
 BASE = np.array([0x9E3779B97F4A7C15], dtype=U64)
 LOW = U64(0xFFFFFFFF)
@@ -49,6 +50,11 @@ def winnow(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return (kept >> U64(32)).astype(np.uint32), (LOW - (kept & LOW)).astype(np.int64)
 
 
+def as_hex(hashes: np.ndarray) -> str:
+    """Hashes as text, eight hex digits each."""
+    return hashes.astype(">u4").tobytes().hex()
+
+
 def fingerprint(text: Column) -> Column:
     """Struct of ``hashes`` (eight hex digits each, in the order of the text) and
     ``positions``; empty for null and empty texts. Equal texts have equal ones."""
@@ -58,7 +64,7 @@ def fingerprint(text: Column) -> Column:
         for texts in batches:
             found = [winnow(t) for t in texts]
             yield pd.DataFrame({
-                "hashes": pd.Series([h.astype(">u4").tobytes().hex() for h, _ in found], dtype=object),
+                "hashes": pd.Series([as_hex(h) for h, _ in found], dtype=object),
                 "positions": pd.Series([p.astype("i4") for _, p in found], dtype=object),
             })
 
@@ -69,6 +75,13 @@ def _distinct(hashes: str | None) -> np.ndarray:
     return np.unique(np.frombuffer(bytes.fromhex(hashes or ""), dtype=">u4"))
 
 
+def common_share(one: str | None, other: str | None) -> float:
+    """Twice the hashes in both fingerprints by the sum of both; 1 for two empty ones."""
+    both = np.sort(np.concatenate((_distinct(one), _distinct(other))))
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return 2 * common / both.size if both.size else 1.0
+
+
 def likeness(one: Column, other: Column) -> Column:
     """Share of hashes that two fingerprints have in common, from 0 to 1: twice the
     common ones by the sum of both. Two empty fingerprints are alike."""
@@ -76,11 +89,6 @@ def likeness(one: Column, other: Column) -> Column:
     @F.pandas_udf("double")
     def compare(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in pairs:
-            found = []
-            for a, b in zip(map(_distinct, left), map(_distinct, right), strict=True):
-                both = np.sort(np.concatenate((a, b)))
-                common = np.count_nonzero(both[1:] == both[:-1])
-                found.append(2 * common / both.size if both.size else 1.0)
-            yield pd.Series(found, dtype="f8")
+            yield pd.Series([common_share(a, b) for a, b in zip(left, right, strict=True)], dtype="f8")
 
     return compare(one, other)
