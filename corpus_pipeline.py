@@ -28,7 +28,7 @@ def toxicity_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents in none of the languages that the documents are labelled with."""
     return language.drop_unidentified(docs, language.learn_prototypes(docs))
 
 

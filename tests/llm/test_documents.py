@@ -249,6 +249,9 @@ def test_languages_by_profile(spark):
     # Profiles are sums of bound letter vectors, whatever else is in the batch.
     alone, together = language.profiles(["kalo"]), language.profiles(["漢字", "kalo", "x" * 5])
     assert np.array_equal(alone[0], together[1])
+    unlearned = ["Все люди рождаются свободными и равными", "gurb flim sodwep hagnif trebwul zedhop mulgit", "漢字漢字漢字漢字"]
+    mixed = spark.createDataFrame([(t,) for t in [*unlearned, "kalo", "Gurscht brunst!", "mikalo talomi " * 50]], "text string")
+    assert [r["text"][:4] for r in language.drop_unidentified(mixed, known).collect()] == ["kalo", "Gurs", "mika"]
     docs = awkward(spark)
     kept = language.drop_unidentified(docs, known)
     assert kept.columns == docs.columns and kept.where("text = '' or text is null or text like '1234%'").count() == 0

@@ -28,6 +28,11 @@ SEED = 4
 GAP = 0  # letter code of everything between words
 TEXTS_AT_ONCE = 1 << 20  # characters
 NO_LANGUAGE = "und"
+# Smallest cosine with a known language. In ten words of other languages or random letters it was
+# at most 0.14. Short texts have few trigrams and lower cosines: up to WHOLE_CHARS characters
+# the limit grows with the length.
+LEAST = 0.15
+WHOLE_CHARS = 32
 
 
 @lru_cache(maxsize=1)
@@ -173,11 +178,13 @@ def identify_language(text: Column, prototypes: Prototypes) -> Column:
 
 
 def drop_unidentified(
-    docs: DataFrame, prototypes: Prototypes, least: float = 0.0, text_col: str = "text"
+    docs: DataFrame, prototypes: Prototypes, least: float = LEAST, text_col: str = "text"
 ) -> DataFrame:
     """The documents in one of the known languages, all columns unchanged. A text goes
-    if it has no letters, or if its cosine with the nearest language is under ``least``."""
+    if it has no letters, or if its cosine with the nearest language is under ``least``;
+    for texts shorter than WHOLE_CHARS characters, under the same part of ``least``."""
     found = identify_language(F.col(text_col), prototypes)
     scored = docs.select(F.struct("*").alias("row"), found.alias("found"))
-    fits = (F.col("found.lang_pred") != NO_LANGUAGE) & (F.col("found.score") >= least)
+    part = F.least(F.char_length(F.col("row")[text_col]) / WHOLE_CHARS, F.lit(1.0))
+    fits = (F.col("found.lang_pred") != NO_LANGUAGE) & (F.col("found.score") >= least * part)
     return scored.where(fits).select("row.*")
