@@ -54,6 +54,22 @@ def test_names_of_elements_never_hide_the_only_article(spark):
     assert found == dict.fromkeys(range(len(around)), "Text")
 
 
+def test_pages_without_article_element_keep_all_their_sections(spark):
+    # Made-up pages: sections of varying number, a list on one page, and a fixed line on all.
+    sections = {n: [f"{part} {n}.{i}" for i in range(count) for part in ("Head", "Text")]
+                for n, count in enumerate((3, 5, 4, 9, 5))}
+    body = {n: "".join(f"<h2>{a}</h2><p>{b}</p>" for a, b in zip(s[::2], s[1::2], strict=True)) for n, s in sections.items()}
+    body[2] += "<ul><li>Only here</li></ul>"
+    sections[2].append("Only here")
+    rows = [(n, f"http://h.example/{n}", f"<div>Our shop</div><section>{b}</section>") for n, b in body.items()]
+    rows.append((9, "http://h.example/9", "<div>Our shop</div><article><p>Other</p></article>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in wrappers.extract_main_text(pages).collect()}
+    assert found == {n: "\n".join(s) for n, s in sections.items()} | {9: "Other"}
+    read = [wrappers.page_wrapper([(p, str(i)) for i, p in enumerate(path)]) for path in ("ahphp", "ahpu")]
+    assert wrappers.as_pattern(wrappers.merge(*read)) == "(a) ((h) (p))+ (u)?"
+
+
 def test_wrappers_align_into_optional_and_repeated_slots():
     read = [wrappers.page_wrapper([(p, t) for p, t in zip(path, text, strict=True)])
             for path, text in (("abc", "xyz"), ("abbd", "xyyz"))]

@@ -2,15 +2,16 @@
 
 A page is read as a sequence of text slots, each named by the elements around it. A
 wrapper is a union-free regular expression over slots: slots in order, each one
-perhaps optional or repeated. The first page of a host is its own wrapper. Every
-further page is aligned with it; a slot that one side lacks becomes optional, and one
-that either side has several times in a row becomes repeated. Slots also remember
-whether their text ever changed.
-
-Aligning a page with its host's finished wrapper tells which of its slots hold the
-article: those inside the host's article element if it has one, otherwise those whose
-text changes from page to page; never those in menus, notices, adverts, forms or
-reader comments.
+perhaps optional or repeated, alone or as a group such as heading and paragraphs. The
+first page of a host is its own wrapper. Every further page is aligned with it; a slot
+that one side lacks becomes optional, and what either side has several times in a row
+becomes repeated. Slots also remember whether their text ever changed, and whether
+several different pages showed it.
+
+The article of a page is what its article element holds. For a page without one, the
+host's wrapper tells which slots are boilerplate: those that several different pages
+showed with the same text. All others are the article, except for menus, notices,
+adverts, forms and reader comments.
 """
 
 from __future__ import annotations
@@ -172,21 +173,56 @@ def read_slots(page: str | None) -> list[tuple[str, str]]:
 
 @dataclass(frozen=True)
 class Slot:
-    """A text slot of a wrapper. ``text`` is a hash of its text while that never changed."""
+    """A text slot of a wrapper. ``text`` is a hash of its text while that never changed,
+    ``page`` one of the only page that showed it, None after several. Neighbours with
+    the same ``group``, if not 0, repeat together."""
 
     path: str
     optional: bool = False
     repeated: bool = False
     text: int | None = None
+    page: int | None = None
+    group: int = 0
 
 
-def page_wrapper(slots: list[tuple[str, str]]) -> list[Slot]:
-    """The wrapper that one page alone suggests."""
-    found = []
+def _fold(slots: list[tuple[str, str]]) -> tuple[list[Slot], list[int]]:
+    """The wrapper that one page alone suggests, and the place in it of every run of
+    slots with the same path."""
+    page = crc32("\n".join(text for path, text in slots if not _place(path)[1]).encode("utf-8", "replace"))
+    runs = []
     for path, group in groupby(slots, key=lambda slot: slot[0]):
         texts = [text for _, text in group]
-        found.append(Slot(path, False, len(texts) > 1, crc32("\n".join(texts).encode())))
-    return found
+        runs.append(Slot(path, False, len(texts) > 1, crc32("\n".join(texts).encode("utf-8", "replace")), page))
+    paths = [run.path for run in runs]
+    following: list[int] = [0] * len(runs)
+    seen: dict[str, int] = {}
+    for i in range(len(runs) - 1, -1, -1):
+        following[i] = seen.get(paths[i], 0)
+        seen[paths[i]] = i
+    found: list[Slot] = []
+    places: list[int] = []
+    i = 0
+    while i < len(runs):
+        size, copies, start = max(following[i] - i, 1), 1, len(found)
+        while following[i] and paths[i + copies * size : i + (copies + 1) * size] == paths[i : i + size]:
+            copies += 1
+        if copies == 1:
+            found.append(runs[i])
+            places.append(start)
+            i += 1
+            continue
+        for k in range(i, i + size):
+            same = runs[k : k + copies * size - (k - i) : size]
+            text = crc32(repr([run.text for run in same]).encode())
+            found.append(Slot(paths[k], False, any(run.repeated for run in same), text, page, start + 1))
+        places += list(range(start, start + size)) * copies
+        i += copies * size
+    return found, places
+
+
+def page_wrapper(slots: list[tuple[str, str]]) -> list[Slot]:
+    """The wrapper that one page alone suggests."""
+    return _fold(slots)[0]
 
 
 def align(one: list[Slot], other: list[Slot]) -> list[tuple[int | None, int | None]]:
@@ -222,38 +258,50 @@ def align(one: list[Slot], other: list[Slot]) -> list[tuple[int | None, int | No
 
 def merge(one: list[Slot], other: list[Slot]) -> list[Slot]:
     """The wrapper that accepts all pages that either wrapper accepts."""
-    merged = []
+    merged: list[Slot] = []
+    spans: dict[tuple[int, int], list[int]] = {}
     for i, j in align(one, other):
-        if i is None or j is None:
-            merged.append(replace(one[i] if j is None else other[j], optional=True))
+        a, b = None if i is None else one[i], None if j is None else other[j]
+        for side, slot in enumerate((a, b)):
+            if slot and slot.group:
+                spans.setdefault((side, slot.group), [len(merged), 0])[1] = len(merged)
+        if a is None or b is None:
+            merged.append(replace(a or b, optional=True, group=0))
             continue
-        a, b = one[i], other[j]
         merged.append(Slot(
-            a.path, a.optional or b.optional, a.repeated or b.repeated, a.text if a.text == b.text else None
+            a.path, a.optional or b.optional, a.repeated or b.repeated,
+            a.text if a.text == b.text else None, a.page if a.page == b.page else None,
         ))
+    for first, last in sorted(spans.values()):  # groups that overlap become one
+        group = merged[first].group or first + 1
+        merged[first : last + 1] = [replace(slot, group=group) for slot in merged[first : last + 1]]
     return merged
 
 
 def as_pattern(wrapper: list[Slot]) -> str:
     """The wrapper written as a regular expression over slots."""
     sign = {(False, False): "", (True, False): "?", (False, True): "+", (True, True): "*"}
-    return " ".join(f"({s.path}){sign[s.optional, s.repeated]}" for s in wrapper)
+    parts = []
+    for group, slots in groupby(wrapper, key=lambda slot: slot.group):
+        part = " ".join(f"({s.path}){sign[s.optional, s.repeated]}" for s in slots)
+        parts.append(f"({part})+" if group else part)
+    return " ".join(parts)
 
 
-def main_slots(wrapper: list[Slot]) -> list[bool]:
-    """Which slots of a wrapper hold the article."""
-    article = article_slots([s.path for s in wrapper])
-    if any(article):
-        return article
-    inside = [not _place(s.path)[1] for s in wrapper]
-    changing = [ok and s.text is None for ok, s in zip(inside, wrapper, strict=True)]
-    return changing if any(changing) else inside
+def boilerplate(wrapper: list[Slot]) -> list[bool]:
+    """Which slots several different pages showed with the same text. A repeated group
+    is boilerplate as a whole or not at all. If nothing else is left, nothing is."""
+    fixed = [slot.text is not None and slot.page is None for slot in wrapper]
+    changing = {slot.group for slot, same in zip(wrapper, fixed, strict=True) if not same} - {0}
+    fixed = [same and slot.group not in changing for slot, same in zip(wrapper, fixed, strict=True)]
+    rest = any(not same and not _place(slot.path)[1] for slot, same in zip(wrapper, fixed, strict=True))
+    return fixed if rest else [False] * len(wrapper)
 
 
 @lru_cache(maxsize=4096)
 def _read_wrapper(written: str) -> tuple[list[Slot], list[bool]]:
     wrapper = [Slot(**slot) for slot in json.loads(written)]
-    return wrapper, main_slots(wrapper)
+    return wrapper, boilerplate(wrapper)
 
 
 def _write_wrapper(wrapper: list[Slot]) -> str:
@@ -263,14 +311,17 @@ def _write_wrapper(wrapper: list[Slot]) -> str:
 def main_text(page: str | None, written_wrapper: str) -> str:
     """The article of a page, a block per line."""
     slots = read_slots(page)
-    wrapper, main = _read_wrapper(written_wrapper)
-    own = page_wrapper(slots)
-    alone = main_slots(own)
-    holds = [
-        main[i] if i is not None else alone[j] for i, j in align(wrapper, own) if j is not None
-    ]
-    runs = groupby(slots, key=lambda slot: slot[0])
-    return "\n".join(text for ok, (_, run) in zip(holds, runs, strict=True) if ok for _, text in run)
+    runs = [(path, [text for _, text in run]) for path, run in groupby(slots, key=lambda slot: slot[0])]
+    holds = article_slots([path for path, _ in runs])
+    if not any(holds):
+        wrapper, fixed = _read_wrapper(written_wrapper)
+        own, places = _fold(slots)
+        known = {
+            j for i, j in align(wrapper, own)
+            if i is not None and j is not None and fixed[i] and wrapper[i].text == own[j].text
+        }
+        holds = [not _place(path)[1] and at not in known for (path, _), at in zip(runs, places, strict=True)]
+    return "\n".join(text for ok, (_, texts) in zip(holds, runs, strict=True) if ok for text in texts)
 
 
 def host_of(url: Column) -> Column:
