@@ -76,6 +76,21 @@ def test_wrappers_align_into_optional_and_repeated_slots():
     assert wrappers.as_pattern(wrappers.merge(*read)) == "(a) (b)+ (c)? (d)?"
 
 
+def test_neighbours_of_few_and_of_wide_vectors(spark):
+    random = np.random.default_rng(5)
+    schema = "vec_id long, embedding array<double>"
+    few = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(random.normal(size=(5, 64)))], schema)
+    found = neighbours.nearest_neighbours(few, few, 5).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in found} == {(a, b) for a in range(5) for b in range(5) if a != b}
+    wide = random.normal(size=(1500, 512))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(wide)], schema)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id < 20"), 5).collect()
+    unit = wide / np.linalg.norm(wide, axis=1, keepdims=True)
+    near = unit[:20] @ unit.T - 9 * np.eye(20, 1500)
+    truth = {(q, int(v)) for q in range(20) for v in np.argsort(-near[q])[:5]}
+    assert len(found) == 100 and len({(r["query_id"], r["vec_id"]) for r in found} & truth) >= 85
+
+
 def test_neighbours_match_brute_force(spark):
     random = np.random.default_rng(4)
     vectors = random.normal(size=(900, 24)).astype("f4")

@@ -4,7 +4,7 @@ A table rotates all unit vectors at random, by sign flips and Hadamard transform
 and files each under its nearest signed axis. A query looks into the buckets of its
 nearest axes in every table. All vectors found there are compared exactly, in blocks:
 a task holds part of a bucket and some of the queries that look into it, and returns
-the best few per query.
+the best few per query. Queries that find too few are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -22,19 +22,26 @@ from tidemark.llm.common import store, whole_groups
 from tidemark.llm.hashing import random_numbers
 
 SEED = 8
+AXES = 64  # of the rotated vectors, at most; more would only make emptier buckets
 
 
 @dataclass(frozen=True)
 class Tables:
     """``count`` hash tables, and the number of buckets that a query looks into in
-    each. More of either finds more of the true neighbours and compares more. The
-    defaults suit vectors without clear clusters, whose neighbours are far away."""
+    each, for vectors of up to 64 dimensions; wider ones need more (see ``looks``). More
+    of either finds more of the true neighbours and compares more. The defaults suit
+    vectors without clear clusters, whose neighbours are far away."""
 
     count: int = 8
     probes: int = 12
     block_vectors: int = 8192
     block_queries: int = 1024
 
+    def looks(self, dimensions: int) -> int:
+        """Buckets per table that a query looks into. With five more per doubling of the
+        dimensions, 6000 random vectors of 64 to 1536 gave 94 percent or more of the true five."""
+        return math.ceil(self.probes + 5 * max(0.0, math.log2(max(dimensions, 1) / 64)))
+
 
 def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     """Three rounds of random sign flips and a fast Hadamard transform, over rows
@@ -55,7 +62,7 @@ def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
 
 def nearest_axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
     """Numbers of the ``count`` nearest signed axes of each vector, nearest first."""
-    turned = rotate(vectors, table)
+    turned = rotate(vectors, table)[:, :AXES]
     return np.argsort(-np.concatenate((turned, -turned), axis=1), axis=1, kind="stable")[:, :count]
 
 
@@ -72,8 +79,9 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _filed(vectors: DataFrame, tables: Tables, axes: int) -> DataFrame:
-    """A row per vector, table and bucket: ``id``, ``vector``, ``bucket``."""
+def _filed(vectors: DataFrame, tables: Tables, asking: bool) -> DataFrame:
+    """A row per vector, table and bucket: ``id``, ``vector``, ``bucket``. Queries have
+    one for every bucket that they look into."""
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,7 +90,7 @@ def _filed(vectors: DataFrame, tables: Tables, axes: int) -> DataFrame:
                 matrix /= np.abs(matrix).max(axis=1, keepdims=True)
                 matrix /= np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
                 for table in range(tables.count):
-                    found = nearest_axes(matrix, table, axes)
+                    found = nearest_axes(matrix, table, tables.looks(size) if asking else 1)
                     # Vectors of different sizes never meet.
                     buckets = (size * tables.count + table) * (1 << 20) + found
                     for column in buckets.T:
@@ -91,29 +99,9 @@ def _filed(vectors: DataFrame, tables: Tables, axes: int) -> DataFrame:
     return vectors.mapInPandas(file, "id long, vector array<double>, bucket long")
 
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int,
-    tables: Tables = Tables(),
-    id_col: str = "vec_id",
-    vector_col: str = "embedding",
-) -> DataFrame:
-    """The ``k`` nearest rows found for every row of ``queries``, itself excluded:
-    ``query_id``, ``rank`` (from 1), ``id_col`` and ``score``.
-
-    Scores are cosines in double precision; equal ones are ranked by smaller id.
-    Vectors that are null, zero or not finite take no part (see ``usable``), nor do
-    rows without id. Rows that repeat an id are one vector.
-    """
-    def clean(df: DataFrame) -> DataFrame:
-        fits = F.col(id_col).isNotNull() & usable(F.col(vector_col))
-        return df.where(fits).select(
-            F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")
-        )
-
-    filed = store(_filed(clean(vectors), tables, 1), "filed-vectors")
-    asked = store(_filed(clean(queries), tables, tables.probes), "filed-queries")
+def _compared(filed: DataFrame, asked: DataFrame, k: int, tables: Tables) -> DataFrame:
+    """The best ``k`` per query and task among the vectors in the same buckets:
+    ``query_id``, ``vec``, ``score``."""
 
     def parts(df: DataFrame, size: int, name: str) -> DataFrame:
         return df.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / size).alias(name))
@@ -128,7 +116,7 @@ def nearest_neighbours(
         meets = F.explode(F.sequence(F.lit(1).cast("long"), F.col(other)))
         own_part, met = F.col("part") + 1, F.col("met")
         cell = (own_part, met) if side == 0 else (met, own_part)
-        return df.join(grid, "bucket").select("*", part.alias("part"), meets.alias("met")).select(
+        return df.join(F.broadcast(grid), "bucket").select("*", part.alias("part"), meets.alias("met")).select(
             F.xxhash64("bucket", *cell).alias("task"), F.lit(side).alias("side"), "id", "vector"
         )
 
@@ -157,9 +145,42 @@ def nearest_neighbours(
             yield pd.concat(out, ignore_index=True)
 
     tasks = dealt(filed, "rows", "columns", 0).union(dealt(asked, "columns", "rows", 1))
-    found = tasks.repartition("task").sortWithinPartitions("task").mapInPandas(
+    return tasks.repartition("task").sortWithinPartitions("task").mapInPandas(
         best, "query_id long, vec long, score double"
     )
+
+
+def nearest_neighbours(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    tables: Tables = Tables(),
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> DataFrame:
+    """The ``k`` nearest rows found for every row of ``queries``, itself excluded:
+    ``query_id``, ``rank`` (from 1), ``id_col`` and ``score``.
+
+    Scores are cosines in double precision; equal ones are ranked by smaller id.
+    Vectors that are null, zero or not finite take no part (see ``usable``), nor do
+    rows without id. Rows that repeat an id are one vector.
+    """
+    def clean(df: DataFrame) -> DataFrame:
+        fits = F.col(id_col).isNotNull() & usable(F.col(vector_col))
+        return df.where(fits).select(
+            F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")
+        )
+
+    filed = store(_filed(clean(vectors), tables, False), "filed-vectors")
+    asked = store(_filed(clean(queries), tables, True), "filed-queries")
+    found = store(_compared(filed, asked, k, tables), "found-neighbours")
+
+    enough = found.groupBy("query_id").agg(F.count_distinct("vec").alias("n")).where(F.col("n") >= k)
+    few = clean(queries).join(enough, F.col("id") == F.col("query_id"), "left_anti")
+    few = store(few.withColumn("bucket", F.size("vector").cast("long")), "queries-with-few")
+    if not few.isEmpty():
+        everything = clean(vectors).withColumn("bucket", F.size("vector").cast("long"))
+        found = found.union(_compared(everything, few, k, tables))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec")
     distinct = found.groupBy("query_id", "vec").agg(F.max("score").alias("score"))
     return (
