@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm import language, mixing, near_duplicates, packing, sharding, toxicity, token_counts, winnowing
+from tidemark.llm import language, memory, mixing, near_duplicates, packing, sharding, toxicity, token_counts, winnowing
 
 # Made-up words; the last ones of each list stand for insults.
 CLEAN = "river stone light meadow harbour window garden silver morning letter".split()
@@ -190,7 +190,7 @@ def test_mixing_meets_its_targets(spark):
     rows = [(i, s, 100) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
     mix = mixing.Mix(evenness=0.99, most_repeats=2.5, block_tokens=50_000)
-    drawn = mixing.mix_sources(docs, mix, tokens=F.col("n")).select("doc_id", "source", "draw.*").collect()
+    drawn = mixing.mix_sources(docs, F.col("n"), mix).select("doc_id", "source", "draw.*").collect()
     times = Counter(r["doc_id"] for r in drawn)
     assert set(times) == set(range(len(rows))) and max(times.values()) == 3
     per_source = Counter(r["source"] for r in drawn)
@@ -200,15 +200,30 @@ def test_mixing_meets_its_targets(spark):
         weight = next(r["weight"] for r in drawn if r["source"] == source)
         assert count / len(drawn) == pytest.approx(weight, abs=0.001)
     budget = mixing.Mix(evenness=1.0, most_repeats=1.0, budget=100_000)
-    part = mixing.mix_sources(docs, budget, tokens=F.col("n"))
+    part = mixing.mix_sources(docs, F.col("n"), budget)
     assert part.count() == pytest.approx(1000, abs=4)
+    # A budget never repeats documents beyond the limit.
+    large = mixing.mix_sources(docs, F.col("n"), mixing.Mix(most_repeats=2.0, budget=10**7))
+    assert set(Counter(r["doc_id"] for r in large.collect()).values()) == {2}
     odd = awkward(spark)
-    assert mixing.mix_sources(odd).columns == odd.columns
-    assert mixing.mix_sources(odd.limit(0)).count() == 0
+    assert mixing.mix_sources(odd, F.lit(1)).columns == odd.columns
+    assert mixing.mix_sources(odd.limit(0), F.lit(1)).count() == 0
 
 
-def test_toxicity_of_unseen_spellings():
-    pick = random.Random(1)
+def test_sources_are_weighed_in_tokens(spark):
+    # The same tokens in a script with two bytes a letter weigh as much.
+    rows = [(i, ("river stone " if i % 2 else "река камень ") * 20, "ab"[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    counted = mixing.with_token_counts(docs, vocabulary("word_bpe_49k.json"), "n")
+    reference = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    sizes = {s: len(reference.encode(t, add_special_tokens=False).ids) + 1 for _, t, s in rows[:2]}
+    weights = {r["source"]: r["draw"]["weight"] for r in mixing.mix_sources(counted, F.col("n"), mixing.Mix(evenness=1.0, most_repeats=1.0)).collect()}
+    assert weights == {s: pytest.approx(n / sum(sizes.values())) for s, n in sizes.items()}
+
+
+@pytest.mark.parametrize("seed", range(1, 5))
+def test_toxicity_of_unseen_spellings(seed):
+    pick = random.Random(seed)
     toxic = [f"{sentence(pick, CLEAN, 40)} {pick.choice(RUDE[:4])}, {sentence(pick, CLEAN, 20)}" for _ in range(60)]
     clean = [sentence(pick, CLEAN, pick.randint(0, 80)) for _ in range(60)]
     scorer = toxicity.Scorer(toxicity.train(toxic + clean, [1] * 60 + [0] * 60))
@@ -218,6 +233,15 @@ def test_toxicity_of_unseen_spellings():
     assert all(0 <= scorer.score(t) < 0.7 for t in (None, "", "!!!", "漢字"))
 
 
+def test_a_process_keeps_one_model():
+    first = memory.for_process(Counter, "abc")
+    assert memory.for_process(Counter, "abc") is first
+    memory.for_process(Counter, "x")
+    assert memory.for_process(Counter, "abc") is not first
+    lengths = memory.Memory(len, 10)
+    assert [lengths[w] for w in ("a" * n for n in range(25))] == list(range(25)) and len(lengths) <= 10 and "a" in lengths
+
+
 def test_toxicity_learns_every_insult_of_a_document():
     pick = random.Random(2)
     insults = "gromblat vexiru plonquist dazzog kwimbery ushtofel".split()  # made up for the test

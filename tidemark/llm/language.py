@@ -41,7 +41,7 @@ def _is_letter() -> np.ndarray:
     return np.array([i not in surrogates and chr(i).isalpha() for i in range(0x110000)])
 
 
-@lru_cache(maxsize=1 << 14)
+@lru_cache(maxsize=1 << 12)
 def _letter_vector(code: int) -> np.ndarray:
     bits = random_numbers(SIZE // 64, SEED + (code << 8)).astype("<u8").view(np.uint8)
     return (np.unpackbits(bits).astype(np.int8) * 2 - 1).astype(np.float32)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import store
+from tidemark.llm.packing import token_lengths
 
 STEPS = 32  # exponents tried at once
 ROUNDS = 5  # of bisection, each in one job
@@ -31,7 +32,8 @@ class Mix:
 
     ``evenness`` is the entropy of the weights as a share of its maximum. ``budget``
     is the number of tokens to draw; without one, it is the smallest that uses every
-    document at least once.
+    document at least once. ``most_repeats`` goes first: a budget that would repeat
+    documents more often is not used up.
     """
 
     evenness: float = 0.95
@@ -40,11 +42,6 @@ class Mix:
     block_tokens: int = 1 << 20
 
 
-def estimated_tokens(text: Column) -> Column:
-    """One token per four bytes and one for the end; null texts count as empty."""
-    return (F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4) + 1).cast("long")
-
-
 def _find_exponent(sizes: DataFrame, mix: Mix) -> tuple[float, float]:
     """The exponent, and the passes per unit of ``share ** (exponent - 1)``.
 
@@ -82,7 +79,7 @@ def _find_exponent(sizes: DataFrame, mix: Mix) -> tuple[float, float]:
         else:
             low = high = 1.0
     powers = sizes.agg(F.sum(F.pow(share, F.lit(high)))).first()[0]
-    return high, passes(high, powers)
+    return high, min(passes(high, powers), mix.most_repeats * (least / total) ** (1 - high))
 
 
 def _order(key: Column, turn: Column) -> Column:
@@ -145,12 +142,17 @@ def plan_mix(docs: DataFrame, mix: Mix, key_col: str, source_col: str, tokens: C
     )
 
 
+def with_token_counts(docs: DataFrame, vocabulary_path: str, name: str, text_col: str = "text") -> DataFrame:
+    """The rows, stored, with column ``name``: their tokens and one for the end."""
+    return store(docs.withColumn(name, token_lengths(F.col(text_col), vocabulary_path) + 1), "token-counts")
+
+
 def mix_sources(
     docs: DataFrame,
+    tokens: Column,
     mix: Mix = Mix(),
     key_col: str = "doc_id",
     source_col: str = "source",
-    tokens: Column | None = None,
     draw_col: str = "draw",
 ) -> DataFrame:
     """The mixed documents: all input columns plus the struct ``draw``, which replaces
@@ -159,10 +161,11 @@ def mix_sources(
     ``draw`` holds ``n_tokens``, ``weight`` (of the source), ``turn`` (which pass over
     the source, from 0), ``block`` (from 0) and ``place``, the order inside a block.
     A document drawn several times has several rows. Null sources form a source of
-    their own. Repeated rows stay together in every order. ``tokens`` defaults to an
-    estimate from the size of the column ``text``.
+    their own. Repeated rows stay together in every order.
+
+    ``tokens`` counts each row's tokens, at least 1. The rows are read several times, so
+    store counts that are costly to find (see ``with_token_counts``).
     """
-    tokens = estimated_tokens(F.col("text")) if tokens is None else tokens
     plan = plan_mix(docs, mix, key_col, source_col, tokens)
     drawn = plan.agg(F.sum(F.col("passes") * F.col("tokens"))).first()[0] or 0
     blocks = max(1, math.ceil(drawn / mix.block_tokens))

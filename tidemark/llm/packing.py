@@ -19,31 +19,30 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm.common import number_rows, store
+from tidemark.llm.memory import Memory, for_process
 
 # Separators that str.split() treats as blanks but the tokenizers do not.
 NOT_BLANK = "\x1c\x1d\x1e\x1f"
 
 
-class WordIds(dict):
+class WordIds(Memory):
     """Token ids of words, as little-endian 32-bit bytes, remembered by word.
 
     For vocabularies that drop white space, so that a text's ids are those of its
     words in order.
     """
 
-    def __init__(self, vocabulary_path: str, remembered: int = 1_500_000):
-        super().__init__()
+    def __init__(self, vocabulary_path: str, remembered: int = 800_000):
+        super().__init__(self._word, remembered)
         self.tokenizer = Tokenizer.from_file(vocabulary_path)
-        self.remembered = remembered
         # Whether capitals change nothing. Special strings hold no capitals.
         self.lower_cases = self.encode("Aa aA") == self.encode("aa aa")
 
@@ -51,18 +50,13 @@ class WordIds(dict):
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.remembered:
-            self.clear()
+    def _word(self, word: str) -> bytes:
         # A letter and the sign after it are never one token.
         if word[-1] in ".," and len(word) > 1 and word[-2].lower().isalpha():
-            found = self[word[:-1]] + self[word[-1]]
-        elif self.lower_cases and word.isascii() and (lower := word.lower()) != word:
-            found = self[lower]
-        else:
-            found = self.encode(word)
-        self[word] = found
-        return found
+            return self[word[:-1]] + self[word[-1]]
+        if self.lower_cases and word.isascii() and (lower := word.lower()) != word:
+            return self[lower]
+        return self.encode(word)
 
     def text_ids(self, text: str | None) -> bytes:
         if not text:
@@ -72,9 +66,16 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=2)
-def _word_ids(vocabulary_path: str) -> WordIds:
-    return WordIds(vocabulary_path)
+def token_lengths(text: Column, vocabulary_path: str) -> Column:
+    """Number of token ids of each text without its end id; 0 for null texts."""
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        words = for_process(WordIds, vocabulary_path)
+        for texts in batches:
+            yield pd.Series([len(words.text_ids(t)) // 4 for t in texts], dtype="int64")
+
+    return count(text)
 
 
 def cut_pieces(
@@ -96,7 +97,7 @@ def cut_pieces(
     width = 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _word_ids(vocabulary_path)
+        words = for_process(WordIds, vocabulary_path)
         for batch in batches:
             rows = []
             for key, text in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True):

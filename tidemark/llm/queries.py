@@ -18,7 +18,7 @@ from tidemark.llm import (
     toxicity,
     wrappers,
 )
-from tidemark.llm.common import crc_fold, load
+from tidemark.llm.common import crc_fold, load, store
 
 
 def vocabulary(name: str) -> str:
@@ -57,7 +57,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a more even mix of sources that still uses every document."""
-    mixed = mixing.mix_sources(load(spark, data_dir, "documents"))
+    docs = load(spark, data_dir, "documents")
+    tokens = packing.token_lengths(F.col("text"), vocabulary("word_bpe_49k.json")) + 1
+    counted = store(docs.select("doc_id", "source", tokens.alias("n")), "token-counts")
+    mixed = mixing.mix_sources(counted, F.col("n"))
     return mixed.select("doc_id", "source", "draw.*")
 
 

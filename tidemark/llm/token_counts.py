@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.memory import Memory
+from tidemark.llm.memory import Memory, for_process
 
 # How byte-level vocabularies of this family split a text into words.
 WORDS = regex.compile(
@@ -50,7 +49,7 @@ def _byte_letters() -> dict[str, int]:
 class PrefixCounter:
     """Exact token counts of texts and of all their prefixes."""
 
-    def __init__(self, vocabulary_path: str, remembered: int = 600_000):
+    def __init__(self, vocabulary_path: str, remembered: int = 300_000):
         with open(vocabulary_path, encoding="utf-8") as file:
             spec = json.load(file)
         letters = _byte_letters()
@@ -187,17 +186,12 @@ class PrefixCounter:
         return np.asarray(by_byte)[ends]
 
 
-@lru_cache(maxsize=2)
-def _counter(vocabulary_path: str) -> PrefixCounter:
-    return PrefixCounter(vocabulary_path)
-
-
 def token_count(text: Column, vocabulary_path: str) -> Column:
     """Token count of each text: 0 for null and empty ones."""
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _counter(vocabulary_path)
+        counter = for_process(PrefixCounter, vocabulary_path)
         for texts in batches:
             yield pd.Series([counter.count(t) for t in texts], dtype="int64")
 
@@ -210,7 +204,7 @@ def prefix_token_counts(text: Column, vocabulary_path: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def table(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _counter(vocabulary_path)
+        counter = for_process(PrefixCounter, vocabulary_path)
         for texts in batches:
             yield pd.Series([counter.prefixes(t).astype("int32") for t in texts], dtype=object)
 

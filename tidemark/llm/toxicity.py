@@ -19,14 +19,13 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.memory import Memory
+from tidemark.llm.memory import Memory, for_process
 
 BUCKETS = 1 << 18
 NGRAMS = (3, 4, 5, 6)
@@ -115,10 +114,11 @@ def train(
         chance = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         weight = even.copy()
         if step >= steps // 4:
-            squares = chance**2
-            toxic_looking = squares / np.repeat(np.add.reduceat(squares, docs_from), passages)
+            # Steep, as a toxic document has far more clean passages than toxic ones.
+            steep = chance**4
+            toxic_looking = steep / np.repeat(np.add.reduceat(steep, docs_from), passages)
             worst = odds == np.repeat(np.maximum.reduceat(odds, docs_from), passages)
-            weight = np.where(passage_label == 1, toxic_looking, even + worst)
+            weight = np.where(passage_label == 1, toxic_looking, even + 3 * worst)
         for kind in (0, 1):
             weight[passage_label == kind] /= max(weight[passage_label == kind].sum(), 1)
         error = weight * (chance - passage_label)
@@ -138,7 +138,7 @@ def train(
 class Scorer:
     """Scores texts with a model and remembers the words it has seen."""
 
-    def __init__(self, model: ToxicityModel, remembered: int = 1_000_000):
+    def __init__(self, model: ToxicityModel, remembered: int = 500_000):
         self.model = model
         self.grams = model.grams.tolist()
         self.words = Memory(self._word, remembered)
@@ -164,9 +164,7 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
 
 
-@lru_cache(maxsize=1)
 def _scorer(grams: bytes, bias: float) -> Scorer:
-    """The model's scorer in this process, so that later tasks know the words of earlier ones."""
     return Scorer(ToxicityModel(np.frombuffer(grams, dtype="f4"), bias))
 
 
@@ -176,7 +174,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = _scorer(model.grams.tobytes(), model.bias)
+        scorer = for_process(_scorer, model.grams.tobytes(), model.bias)
         for texts in batches:
             yield pd.Series([scorer.score(t) for t in texts], dtype="f8")
 
@@ -190,10 +188,12 @@ def train_from_labels(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
+    most_bytes: int = 1 << 24,
 ) -> ToxicityModel:
     """Train on a bounded sample: the ``per_label`` toxic and as many clean labelled
-    documents whose ids hash lowest. Null labels are skipped; of repeated ids any
-    row may be taken."""
+    documents whose ids hash lowest, and of these the first with ``most_bytes`` of text
+    in all. Texts are used whole. Null labels are skipped; of repeated ids any row may
+    be taken."""
     picked = None
     for value in (0, 1):
         own = labels.where(F.col(label_col) == value).select(id_col, F.lit(value).alias("_toxic"))
@@ -203,6 +203,10 @@ def train_from_labels(
     kind = labels.schema[id_col].dataType
     ids = docs.sparkSession.createDataFrame([(i,) for i in known], f"_id {kind.simpleString()}")
     found = docs.select(F.col(id_col).alias("_id"), text_col).join(F.broadcast(ids), "_id")
+    # At most 2 * per_label rows reach this window.
+    so_far = Window.orderBy(F.xxhash64("_id"), text_col).rowsBetween(Window.unboundedPreceding, 0)
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
+    found = found.withColumn("_size", F.sum(size).over(so_far)).where(F.col("_size") <= most_bytes)
     rows = sorted(found.collect(), key=lambda row: (row[0], row[1] or ""))
     return train([r[1] for r in rows], [known[r[0]] for r in rows])
 
