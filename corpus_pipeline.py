@@ -14,6 +14,7 @@ All stages but the last return the columns they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm import language, mixing, near_duplicates, packing, toxicity
 from tidemark.llm.common import load, store
@@ -38,8 +39,10 @@ def near_duplicates_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents by source; those of small sources up to twice."""
-    return mixing.mix_sources(docs, draw_col="_draw").select(docs.columns)
+    """Draw the documents by source, weighed in tokens; those of small sources up to twice.
+    Null sources count as one more source."""
+    counted = mixing.with_token_counts(docs, vocabulary("word_bpe_49k.json"), "_tokens")
+    return mixing.mix_sources(counted, F.col("_tokens"), draw_col="_draw").select(docs.columns)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
