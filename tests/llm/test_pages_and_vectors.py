@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidemark.llm import neighbours, wrappers
+from tidemark.llm import hard_negatives, neighbours, wrappers
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <nav><ul>{menu}</ul></nav><!-- <p>no</p> --><div class="ad">Buy {n}</div>{notice}
@@ -117,3 +117,38 @@ def test_neighbours_match_brute_force(spark):
     assert [near[100][k][0] for k in range(1, 6)] == [101, 102, 103, 104, 105]
     assert hits >= 0.9 * 5 * len(near)
     assert neighbours.nearest_neighbours(table.limit(0), table, 5).count() == 0
+
+
+def _true_negatives(rows, anchors, mining):
+    found = []
+    for a, label, own in anchors:
+        near = sorted(((-sum(x * y for x, y in zip(own, v, strict=True)), i, k) for i, k, v in rows if i != a and len(v) == len(own)))
+        for score, p, _ in [n for n in near if n[2] == label][: mining.positives]:
+            fits = [n for n in near if n[2] != label
+                    and mining.least_percent * -score <= 100 * -n[0] <= mining.most_percent * -score]
+            found += [(a, p, r, i, -score, -s) for r, (s, i, _) in enumerate(fits[: mining.negatives], start=1)]
+    return sorted(found)
+
+
+def test_hard_negatives_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "PART_ANCHORS", 7)
+    random = np.random.default_rng(13)
+    rows = [(i, int(random.integers(3)), [int(x) for x in random.integers(-900, 900, 11)]) for i in range(300)]
+    rows += [(300 + i, i % 3, rows[0][2]) for i in range(30)]  # ties
+    rows += [(400, 0, [5] * 3), (401, 0, [4] * 3), (402, 1, [2] * 3), (403, 2, [0] * 11)]
+    schema = "id long, label long, vector array<int>"
+    mining = hard_negatives.Mining(positives=3, negatives=4, least_percent=25, most_percent=95)
+    table = spark.createDataFrame(rows, schema)
+    found = hard_negatives.mine_hard_negatives(table, table.where("id % 10 = 0"), mining).collect()
+    assert sorted(map(tuple, found)) == _true_negatives(rows, [r for r in rows if r[0] % 10 == 0], mining)
+
+
+def test_integer_vectors_leave_unusable_rows_out(spark):
+    nan = float("nan")
+    rows = [(1, 0, [0.5, -0.001], 1), (2, None, [1.0, 1.0], 1), (3, 1, None, 1), (4, 1, [nan, 0.0], 1), (5, 1, [None, 0.0], 1),
+            (6, 1, [float("inf"), 0.0], 1), (None, 1, [1.0, 1.0], 1), (1, 0, [0.5, -0.001], 1), (7, 1, [], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>, id int")
+    found = hard_negatives.integer_vectors(table, "vec_id", "label", "embedding")
+    assert sorted(map(tuple, found.collect())) == [(1, 0, [128, -1])]
+    assert hard_negatives.mine_hard_negatives(found, found).count() == 0
+    assert hard_negatives.mine_hard_negatives(found.limit(0), found.limit(0)).count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
@@ -16,9 +16,11 @@ from tidemark.llm import (
     sharding,
     token_counts,
     toxicity,
+    warc,
     wrappers,
 )
 from tidemark.llm.common import crc_fold, load, store
+from tidemark.session import new_run_dir
 
 
 def vocabulary(name: str) -> str:
@@ -105,3 +107,23 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(
         load(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), capacity=4096, end_id=1
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page written into web archives, equal ones once, and read back."""
+    urn = "urn:page:"
+    pages = load(spark, data_dir, "pages")
+    path = new_run_dir(spark, "page-archives")
+    warc.write_archives(warc.records_of(pages, "page_id", F.col("html").cast("binary"), F.col("url"), urn), path)
+    full = warc.read_archives(spark, path).where("record_type = 'response'")
+    full = full.withColumn("payload_digest", warc.sha1_base32(F.col("payload"))).drop("payload", "target_uri")
+    again = warc.read_archives(spark, path, full.columns).where("record_type = 'revisit'")
+    kind = pages.schema["page_id"].dataType
+
+    def page(name: str) -> Column:
+        return F.substring(F.col(name), F.lit(len(urn) + 1), F.char_length(name)).cast(kind)
+
+    return full.unionByName(again).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"),
+    )
