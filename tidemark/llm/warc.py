@@ -165,36 +165,53 @@ def gzip_member(data: bytes, level: int = 6) -> bytes:
     return start + body + struct.pack("<II", zlib.crc32(data), len(data))
 
 
-class Member:
-    """The gzip member at a file's position, decompressed as far as it is read."""
+class Plain:
+    """The uncompressed record at a file's position, read as far as asked for."""
 
     def __init__(self, file: io.BufferedIOBase):
-        self.file, self.start, self.data = file, file.tell(), bytearray()
-        self.inflate = zlib.decompressobj(31)
-        head = file.read(24)
-        self.size = struct.unpack("<I", head[16:20])[0] if head[3:4] == b"\x04" and head[12:14] == b"sl" else None
-        self.data += self.inflate.decompress(head)
+        self.file, self.start, self.data, self.taken = file, file.tell(), bytearray(), 0
 
     def _more(self, size: int) -> None:
-        chunk = self.file.read(size)
-        if not chunk:
+        self.data += self._chunk(size)
+
+    def _chunk(self, size: int) -> bytes:
+        if not (chunk := self.file.read(size)):
             raise EOFError("the archive ends inside a record")
-        self.data += self.inflate.decompress(chunk)
+        return chunk
 
-    def head(self) -> bytes:
-        while (end := self.data.find(b"\r\n\r\n")) < 0:
+    def head(self, most: int | None = None) -> bytes:
+        """Header lines and the empty line behind them; nothing if the first ``most``
+        bytes hold no empty line."""
+        while (end := self.data.find(b"\r\n\r\n")) < 0 and (most is None or len(self.data) < most):
             self._more(1024)
-        found = bytes(self.data[:end])
-        del self.data[: end + 4]
-        return found
+        return self.read(end + 4 if end >= 0 and (most is None or end + 4 <= most) else 0)
 
     def read(self, size: int) -> bytes:
         while len(self.data) < size:
             self._more(1 << 16)
         found = bytes(self.data[:size])
         del self.data[:size]
+        self.taken += size
         return found
 
+    def leave(self, unread: int) -> None:
+        """Go to the next record, behind ``unread`` bytes and two line ends."""
+        self.file.seek(self.start + self.taken + unread + 4)
+
+
+class Member(Plain):
+    """The gzip member at a file's position, decompressed as far as it is read."""
+
+    def __init__(self, file: io.BufferedIOBase):
+        super().__init__(file)
+        self.inflate = zlib.decompressobj(31)
+        head = file.read(24)
+        self.size = struct.unpack("<I", head[16:20])[0] if head[3:4] == b"\x04" and head[12:14] == b"sl" else None
+        self.data += self.inflate.decompress(head)
+
+    def _more(self, size: int) -> None:
+        self.data += self.inflate.decompress(self._chunk(size))
+
     def leave(self, unread: int) -> None:
         """Go to the next member, without decompressing if this one's length is stated."""
         if self.size:
@@ -206,27 +223,6 @@ class Member:
         self.file.seek(self.file.tell() - len(self.inflate.unused_data))
 
 
-class Plain:
-    """The uncompressed record at a file's position."""
-
-    def __init__(self, file: io.BufferedIOBase):
-        self.file = file
-
-    def head(self) -> bytes:
-        lines = []
-        while (line := self.file.readline()).strip(b"\r\n"):
-            lines.append(line)
-        if not line:
-            raise EOFError("the archive ends inside a record")
-        return b"".join(lines)
-
-    def read(self, size: int) -> bytes:
-        return self.file.read(size)
-
-    def leave(self, unread: int) -> None:
-        self.file.seek(unread + 4, io.SEEK_CUR)
-
-
 def _headers(head: bytes) -> dict[str, str]:
     """Header fields by lower-case name."""
     lines = (line.partition(":") for line in head.decode("utf-8", "replace").splitlines()[1:])
@@ -248,8 +244,8 @@ def read_records(
         if wanted(row):
             size = left
             if fields.get("content-type", "").startswith("application/http") and left:
-                http = record.head()
-                left -= len(http) + 4
+                http = record.head(left)
+                left -= len(http)
                 stated = _headers(http).get("content-length", "")
                 size = int(stated) if stated.isdigit() else left
             row["payload_bytes"] = size
