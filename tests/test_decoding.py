@@ -139,6 +139,7 @@ def test_json_objects_are_whole_values(spark):
     cases = {
         '{"id":1}': '{"id":1}', ' {"id":1}\n': '{"id":1}', '{"id":1,"id":2}': '{"id":2}',
         '{"id":1} {"id":2}': None, '{"id":1},{"id":2}': None, '{"id":1} x}': None, "[1]": None, "": None,
+        '{"id":1}, "end of message", {"b":2}': None, '{"id":1}, "x"] {"id":2}': None,
     }
     df = spark.createDataFrame([(c,) for c in cases], "t string")
     found = df.select("t", decode.parse_object(df["t"].cast("binary")).cast("string").alias("v")).collect()

@@ -50,8 +50,8 @@ _NULL = "VOID"
 
 _DIGITS = r"^[+-]?[0-9]+\z"
 
-# Written behind a value before parsing; found again only if the value is all there is.
-_END = "end of message"
+# Text that a lenient decoder reads as an integer.
+_WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?\z"
 
 
 def raw_table_of(topic: Column, specs: tuple[TableSpec, ...] = SHOP_TABLES) -> Column:
@@ -79,14 +79,16 @@ def parse_object(value: Column) -> Column:
     object, else NULL.
 
     The parser stops after the first value. To reject text behind it, the value is
-    parsed as the first of two array elements, the second being a known mark. Of
-    repeated keys the last one counts (a session setting, see ``ensure_session``)."""
+    parsed as the first of two array elements. The second is the value's own MD5, which
+    no value can hold itself. Of repeated keys the last one counts (a session setting,
+    see ``ensure_session``)."""
     text = value.cast("string")
     core = F.btrim(text, F.lit(" \t\n\r"))
     looks_like_object = F.is_valid_utf8(text) & core.startswith("{") & core.endswith("}")
-    marked = F.concat(F.lit("["), text, F.lit(f', "{_END}"]'))
+    end = F.md5(value)
+    marked = F.concat(F.lit("["), text, F.lit(', "'), end, F.lit('"]'))
     parsed = F.when(looks_like_object, F.try_parse_json(marked))
-    alone = F.try_variant_get(parsed, "$[1]", "string") == _END
+    alone = F.try_variant_get(parsed, "$[1]", "string") == end
     return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
@@ -287,17 +289,31 @@ def _now(now: dt.datetime | Column | None) -> Column:
     return F.lit(now).cast("timestamp_ntz")
 
 
-def decoded_columns(spec: TableSpec, now: dt.datetime | Column | None = None) -> list[Column]:
-    """Typed source columns and capture metadata of classified messages."""
-    cols = []
-    for name, kind in spec.columns:
-        if kind == LONG:
-            cols.append(_as_bigint(_field(name)).alias(name))
-        elif kind == TEXT:
-            cols.append(_as_text(_field(name)).alias(name))
-        else:
-            cols.append(F.col(_value_col(name)).alias(name))
-    op = _as_text(_field("__op"))
+def _checked_text(name: str) -> Column:
+    """A field's text, NULL for any other kind of value."""
+    return F.when(_kind(name) == _STRING, _as_text(_field(name)))
+
+
+def _lenient_integer(name: str) -> Column:
+    """An integer, also from text like ``1234.00``; NULL for any other value."""
+    text = _checked_text(name)
+    number = F.when(text.rlike(_WHOLE_NUMBER), F.split_part(text, F.lit("."), F.lit(1)).try_cast("bigint"))
+    return F.when(_kind(name) == _INTEGER, _as_bigint(_field(name))).otherwise(number)
+
+
+def decoded_columns(
+    spec: TableSpec, now: dt.datetime | Column | None = None, lenient: bool = False
+) -> list[Column]:
+    """Typed source columns and capture metadata of classified messages.
+
+    Accepted messages hold nothing but values of the declared kinds. ``lenient`` also
+    reads the others: a value that doesn't fit becomes NULL, or the integer that it
+    spells out."""
+    integer = _lenient_integer if lenient else lambda name: _as_bigint(_field(name))
+    text = _checked_text if lenient else lambda name: _as_text(_field(name))
+    readers = {LONG: integer, TEXT: text, TIME: lambda name: F.col(_value_col(name))}
+    cols = [readers[kind](name).alias(name) for name, kind in spec.columns]
+    op = text("__op")
     event_ts = times.from_epoch_ms(F.col(_value_col("__ts_ms")))
     source_ts = times.from_epoch_ms(F.col(_value_col("__source_ts_ms")))
     deleted_text = F.when(_kind("__deleted") == _STRING, _as_text(_field("__deleted")))
@@ -336,6 +352,17 @@ def decode_messages(
     return decode_changes(classify(own, (spec,)), spec, now)
 
 
+def decode_leniently(
+    messages: DataFrame, spec: TableSpec, now: dt.datetime | Column | None = None
+) -> DataFrame:
+    """Like ``decode_messages``, but of every message of the topic whose value is a JSON
+    object: fields that would reject it are NULL, and whole numbers written as text are
+    read."""
+    own = classify(messages.where(F.col("topic") == spec.topic), (spec,))
+    readable = own.where(~F.col("_status").isin(TOMBSTONE, BAD_JSON))
+    return readable.select("topic", "partition", "offset", *decoded_columns(spec, now, lenient=True))
+
+
 def to_raw_layout(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     """Decoded rows in stored raw-table layout: declared columns, metadata,
     the message coordinates as provenance, and the source-day partition column."""

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import decode, snapshot, state
 from tidemark.plans.common import DECODE_NOW, load
+from tidemark.session import new_run_dir
 from tidemark.specs import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tidemark.streaming import reprocess
+from tidemark.streaming.ingest import DEAD_LETTER_SCHEMA, IngestLayout
 
 ROUTE_BY_TOPIC_SQL = """
 SELECT topic, "partition", "offset",
@@ -100,3 +103,18 @@ def snapshot_products_as_messages(
     """Current products as snapshot-read change messages for seeding the log."""
     rows = state.latest_by_key(load(spark, data_dir, "products_raw"))
     return snapshot.snapshot_as_changes(rows, PRODUCTS, lsn, ts)
+
+
+def dead_letter_reprocess(
+    spark: SparkSession, data_dir: str, now: dt.datetime = DECODE_NOW
+) -> DataFrame:
+    """Set the stored messages' dead letters aside, then land those that a lenient
+    decoder can read; a row per message landed."""
+    messages = load(spark, data_dir, "change_messages")
+    layout = IngestLayout(new_run_dir(spark, "reprocess"))
+    letters = decode.classify(messages).where(~F.col("_status").isin(decode.ACCEPTED, decode.TOMBSTONE))
+    letters.withColumnRenamed("_status", "reason").select(DEAD_LETTER_SCHEMA.fieldNames()).write.parquet(
+        layout.dead_letters
+    )
+    reprocess.land_dead_letters(spark, layout, now=now)
+    return reprocess.recovered_rows(spark, layout)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import decode
 from tidemark.sources.messages import MessageSource
-from tidemark.sources.tables import create_raw_tables
+from tidemark.sources.tables import create_raw_tables, path_exists
 from tidemark.specs import (
     DAY_COLUMN,
     MESSAGE_SCHEMA,
@@ -48,6 +48,11 @@ class IngestLayout:
     def raw(self, raw_table: str) -> str:
         return f"{self.root}/raw/{raw_table}"
 
+    def recovered(self, raw_table: str) -> str:
+        """Rows of a raw table that come from dead letters. They have a folder of their
+        own, as the streamed one belongs to its stream."""
+        return f"{self.root}/recovered/{raw_table}"
+
     @property
     def dead_letters(self) -> str:
         return f"{self.root}/{DEAD_LETTERS}"
@@ -133,9 +138,13 @@ def stop_gracefully(queries: list[StreamingQuery], poll_seconds: float = 0.2) ->
 
 
 def read_landed(spark: SparkSession, layout: IngestLayout, raw_table: str) -> DataFrame:
-    """Committed rows of one raw table (the file sink's commit log decides)."""
+    """Committed rows of one raw table (the file sink's commit log decides), with those
+    recovered from dead letters."""
     schema = spec_for_raw(raw_table).partitioned_schema()
-    return spark.read.schema(schema).parquet(layout.raw(raw_table))
+    streamed = spark.read.schema(schema).parquet(layout.raw(raw_table))
+    if not path_exists(spark, layout.recovered(raw_table)):
+        return streamed
+    return streamed.unionByName(spark.read.schema(schema).parquet(layout.recovered(raw_table)))
 
 
 DEAD_LETTER_SCHEMA = T.StructType(
