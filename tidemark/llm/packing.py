@@ -31,6 +31,7 @@ from tidemark.llm.memory import Memory, for_process
 
 # Separators that str.split() treats as blanks but the tokenizers do not.
 NOT_BLANK = "\x1c\x1d\x1e\x1f"
+PIECES_PER_TASK = 100_000
 
 
 class WordIds(Memory):
@@ -208,7 +209,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         )
 
     order = [c for c in pieces.columns if c not in ("length", "ids")]
-    numbered = number_rows(pieces, ["length"], order, "_number", buckets=16)
+    # Most pieces of long documents have the same length, so a length may need many tasks.
+    parts = max(16, max(counts.values(), default=0) // PIECES_PER_TASK)
+    numbered = number_rows(pieces, ["length"], order, "_number", buckets=parts)
     placed = numbered.withColumn("_place", place("length", "_number"))
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
