@@ -11,8 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import ensure_session
-from tidemark.sources.tables import read_table
+from tidemark.session import ensure_session, new_run_dir
+from tidemark.sources.tables import materialize, read_table
 
 # Default clock of the live views and monitors: midday on the last captured day.
 AS_OF = dt.datetime(2026, 12, 31, 12, 0, 0)
@@ -27,3 +27,8 @@ CUTOFF = dt.datetime(2026, 6, 30, 23, 59, 59)
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_session(spark)
     return read_table(spark, data_dir, name)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and return its scan."""
+    return materialize(df, new_run_dir(df.sparkSession, name))

@@ -107,6 +107,13 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     return path
 
 
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Make ``name`` (schema and table) stand for the Parquet files under ``path``, in one
+    step. Readers by name see the old files or the new ones, and the old ones stay."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
 def append_raw(changes: DataFrame, path: str) -> None:
     """Append decoded changes to a batch-written raw table, one atomic job,
     partitioned by source day; an empty batch writes nothing. (Tables fed by
