@@ -14,8 +14,13 @@ from tidemark.session import ensure_session, new_run_dir
 from tidemark.sources.tables import read_table
 
 
+# Rows that a Python worker receives at once; texts can be long.
+ROWS_AT_ONCE = 1000
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_session(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
     return read_table(spark, data_dir, name)
 
 

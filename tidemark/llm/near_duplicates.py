@@ -223,25 +223,22 @@ def _links(members: DataFrame, rule: NearDuplicates) -> DataFrame:
     return dealt.mapInPandas(compare, f"a {kind}, b {kind}")
 
 
-def _perhaps_among(ids: DataFrame, key: Column) -> Column:
-    """False only for keys that are not in ``ids``, so that the join behind it moves few
-    texts. The ids are marked in a bitmap of FILTER_BITS; with very many ids it lets
-    more keys through, which the join then drops."""
-    place = F.pmod(F.xxhash64(ids.columns[0]), F.lit(FILTER_BITS)) + 1
-    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    marks = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), dtype=np.uint8)
-    for row in parts.collect():
-        marks[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-    marks = marks.ravel()
+def _perhaps_among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows but for some whose key is not in ``ids``, so that the join behind it moves
+    few texts. The ids are marked in a bitmap of FILTER_BITS, broadcast in parts; with very
+    many ids it lets more rows through, which the join then drops."""
 
-    @F.pandas_udf("boolean")
-    def marked(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((marks[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
 
-    return marked(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)))
+    marks = ids.groupBy(F.bitmap_bucket_number(place(ids.columns[0]) + 1).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place(ids.columns[0]) + 1)).alias("_bits")
+    )
+    placed = rows.withColumn("_place", place(key)).withColumn("_part", F.bitmap_bucket_number(F.col("_place") + 1))
+    byte = F.substring("_bits", (F.col("_place") % PART_BITS / 8).cast("int") + 1, F.lit(1))
+    marked = F.expr("shiftright(value, cast(_place % 8 as int)) & 1 = 1")
+    near = placed.join(F.broadcast(marks), "_part").withColumn("value", F.conv(F.hex(byte), 16, 10).cast("int"))
+    return near.where(marked).select(rows.columns)
 
 
 def near_duplicate_groups(
@@ -280,8 +277,7 @@ def near_duplicate_groups(
     kind = signed.schema["doc"].dataType.simpleString()
     wanted = buckets.select("doc").distinct()
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    texts = texts.where(_perhaps_among(wanted, F.col("doc")))
-    sets = texts.join(wanted, "doc", "left_semi").mapInPandas(
+    sets = _perhaps_among(texts, "doc", wanted).join(wanted, "doc", "left_semi").mapInPandas(
         as_sets, f"doc {kind}, shingles binary"
     )
     members = buckets.join(classes.select("doc", "bits"), "doc").join(sets, "doc")
