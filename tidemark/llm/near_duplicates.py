@@ -224,8 +224,8 @@ def _links(members: DataFrame, rule: NearDuplicates) -> DataFrame:
 
 
 def _perhaps_among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """The rows but for some whose key is not in ``ids``, so that the join behind it moves
-    few texts. The ids are marked in a bitmap of FILTER_BITS, broadcast in parts; with very
+    """The rows but for most whose key is not in ``ids``, so that the join behind it moves
+    little. The ids are marked in a bitmap of FILTER_BITS, broadcast in parts; with very
     many ids it lets more rows through, which the join then drops."""
 
     def place(name: str) -> Column:
@@ -277,7 +277,8 @@ def near_duplicate_groups(
     kind = signed.schema["doc"].dataType.simpleString()
     wanted = buckets.select("doc").distinct()
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    sets = _perhaps_among(texts, "doc", wanted).join(wanted, "doc", "left_semi").mapInPandas(
+    # The join below drops sets that nobody asked for; only sets are shuffled, never texts.
+    sets = _perhaps_among(texts, "doc", wanted).mapInPandas(
         as_sets, f"doc {kind}, shingles binary"
     )
     members = buckets.join(classes.select("doc", "bits"), "doc").join(sets, "doc")
