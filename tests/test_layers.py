@@ -6,6 +6,7 @@ import pytest
 from helpers import assert_same_rows
 
 from tidemark.plans import explorer, live_views, metric_tables
+from tidemark.sources.tables import create_raw_tables
 
 
 def test_dashboard_parts_equal_their_views(spark, sf_mid):
@@ -25,3 +26,10 @@ def test_sql_finds_tables_with_and_without_schema(spark, sf_small):
         assert_same_rows(explorer.run_sql(spark, sf_small, f"SELECT * FROM {table}").collect(), revenue)
     cities = explorer.run_sql(spark, sf_small)
     assert cities.columns == ["city", "revenue_usd", "customers", "changes"] and cities.count() > 1
+
+
+def test_sql_leaves_registered_raw_tables_alone(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(explorer, "SCHEMA", "shop_landed")
+    create_raw_tables(spark, "shop_landed", str(tmp_path))
+    assert explorer.run_sql(spark, sf_small, "SELECT * FROM orders_raw").count() == 0
+    assert explorer.run_sql(spark, sf_small, "SELECT * FROM orders").count() > 0

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans.build import MODELS, model_frame
 from tidemark.plans.common import load
 from tidemark.session import new_run_dir
-from tidemark.sources.tables import materialize, table_path
+from tidemark.sources.tables import materialize, publish, table_path
 from tidemark.specs import RAW_TABLES
 
 SCHEMA = "shop"
@@ -29,16 +29,19 @@ LEFT JOIN (
 def register_layers(spark: SparkSession, data_dir: str) -> None:
     """Make the raw, cleaned and metric tables available in the schema ``shop``.
 
-    Cleaned and metric tables are built once and stored; the schema holds views of
-    the stored files and is replaced by every call."""
+    Cleaned and metric tables are built and stored; the schema holds views of the stored
+    files, which every call replaces. Tables that the schema already holds, such as raw
+    tables that the ingest registered, stay as they are."""
     paths = {name: table_path(data_dir, name) for name in RAW_TABLES}
     built: dict[str, DataFrame] = {}
     for name, _ in MODELS:
         paths[name] = new_run_dir(spark, f"layer-{name}")
         built[name] = materialize(model_frame(name, spark, data_dir, built), paths[name])
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {SCHEMA}")
+    own = {t.name for t in spark.catalog.listTables(SCHEMA) if t.tableType not in ("VIEW", "TEMPORARY")}
     for name, path in paths.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {SCHEMA}.{name} AS SELECT * FROM parquet.`{path}`")
+        if name not in own:
+            publish(spark, f"{SCHEMA}.{name}", path)
 
 
 def run_sql(spark: SparkSession, data_dir: str, sql: str = CITY_ACTIVITY_SQL) -> DataFrame:
