@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import feed, metrics, monitor, quality, state
+from tidemark.operators import drift, feed, metrics, monitor, quality, state
 from tidemark.plans import metric_tables as mt
 from tidemark.plans.common import load
 from tidemark.plans.current_state import (
@@ -381,3 +381,8 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = state.cleaned_orders(load(spark, data_dir, "orders_raw"))
     items = state.current_order_items(load(spark, data_dir, "order_items_raw"))
     return quality.order_total_mismatches(orders, items)
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and kinds of values that the stored messages carry, beside the declared ones."""
+    return drift.schema_drift(load(spark, data_dir, "change_messages"))
