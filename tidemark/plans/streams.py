@@ -10,8 +10,8 @@ from tidemark.operators import state
 from tidemark.session import ensure_session, new_run_dir
 from tidemark.sources.messages import MessageSource, table_stream
 from tidemark.sources.tables import table_path
-from tidemark.specs import ORDERS
-from tidemark.streaming import continuous, ingest
+from tidemark.specs import ORDER_ITEMS, ORDERS
+from tidemark.streaming import complete_orders, continuous, ingest
 from tidemark.streaming.state_store import StateStore
 
 DRAIN = {"availableNow": True}
@@ -84,3 +84,37 @@ def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job.start(_orders_stream(spark, data_dir), DRAIN).awaitTermination()
     return job.current()
 
+
+COMPLETE_ORDERS_SQL = """
+WITH o AS (
+  SELECT * FROM orders_raw WHERE _op = 'c' AND id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at, _source_lsn DESC NULLS LAST,
+    _event_ts DESC NULLS LAST, customer_id DESC NULLS LAST) = 1
+), i AS (
+  SELECT * FROM order_items_raw WHERE _op = 'c' AND id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at, _source_lsn DESC NULLS LAST,
+    _event_ts DESC NULLS LAST, order_id DESC NULLS LAST) = 1
+), t AS (
+  SELECT DISTINCT o.id, greatest(o._ingested_at, i._ingested_at) AS released_at FROM o JOIN i ON i.order_id = o.id
+), s AS (
+  SELECT t.id, t.released_at, sum(coalesce(i.quantity * i.price_cents, 0)) AS amount,
+         list(struct_pack(line_id := i.id, product_id := i.product_id, quantity := i.quantity,
+                          price_cents := i.price_cents) ORDER BY i.id) AS lines
+  FROM t JOIN i ON i.order_id = t.id AND i._ingested_at <= t.released_at GROUP BY ALL
+)
+SELECT o.id, o.customer_id, o.total_cents, o.created_at, s.released_at, s.lines
+FROM s JOIN o USING (id) WHERE s.amount = o.total_cents
+QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY s.released_at) = 1
+"""
+
+
+def complete_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New orders with their lines, each released once when both have landed."""
+    ensure_session(spark)
+    root = new_run_dir(spark, "complete-orders")
+    lines = table_stream(spark, table_path(data_dir, "order_items_raw"), ORDER_ITEMS.raw_schema())
+    released = f"{root}/released"
+    complete_orders.start_releases(
+        _orders_stream(spark, data_dir), lines, released, f"{root}/_checkpoint", DRAIN
+    ).awaitTermination()
+    return spark.read.parquet(released)
