@@ -328,3 +328,20 @@ def test_live_feed_reads_shop_topics_without_waiting(spark, monkeypatch):
     monkeypatch.setattr(MessageSource, "stream", stream)
     continuous.live_feed(spark, MessageSource(f"{os.environ['TEST_DATA_DIR']}/sf0.001/change_messages.parquet"))
     assert asked == {"starting": "latest", "flush": False}
+
+
+def test_a_busy_day_has_many_writers_and_quiet_days_one_file_each(spark):
+    busy = spark.range(4000).select(F.lit("2026-01-01").cast("date").alias("_source_ts_day"), F.col("id").alias("_offset"))
+    quiet = busy.where("_offset < 90").withColumn("_source_ts_day", F.expr("date_add(_source_ts_day, int(_offset % 9))"))
+
+    def parts(rows):
+        placed = ingest.by_day(rows, 100).groupBy("_source_ts_day", F.spark_partition_id().alias("part")).count()
+        return placed.groupBy("_source_ts_day").count().collect()
+
+    # Adaptive execution would join parts as small as these.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert parts(busy)[0]["count"] >= 4
+        assert [r["count"] for r in parts(quiet)] == [1] * 9
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")

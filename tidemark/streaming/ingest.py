@@ -61,11 +61,11 @@ class IngestLayout:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def by_day(rows: DataFrame, files_per_day: int) -> DataFrame:
-    """Bring the rows of a day together, in up to ``files_per_day`` parts, so that a
-    backfill writes few files per day and a large day still has several writers."""
-    part = F.pmod(F.xxhash64("_topic", "_partition", "_offset"), F.lit(files_per_day))
-    return rows.repartition(DAY_COLUMN, part)
+def by_day(rows: DataFrame, offsets_per_file: int) -> DataFrame:
+    """Bring the rows of a day together, so that a backfill writes few files per day, but
+    start a new part every ``offsets_per_file`` offsets, so that a busy day has as many
+    writers as its messages need."""
+    return rows.repartition(DAY_COLUMN, F.floor(F.col("_offset") / offsets_per_file))
 
 
 def _trigger(writer, trigger: dict):
@@ -80,15 +80,15 @@ def start_ingest(
     trigger: dict | None = None,
     namespace: str | None = None,
     max_files_per_trigger: int | None = None,
-    files_per_day: int = 1,
+    offsets_per_file: int = 100_000,
 ) -> list[StreamingQuery]:
     """Start the per-table ingest queries and the dead-letter query.
 
     ``trigger`` defaults to a 30-second processing-time trigger (the flush
     interval of a live deployment); pass ``{"availableNow": True}`` to drain
     what is stored and stop. With ``namespace`` the raw tables are also
-    registered in the catalog (created if absent) over the same folders. A
-    micro-batch writes at most ``files_per_day`` files per table and source day."""
+    registered in the catalog (created if absent) over the same folders. The
+    rows of a day are written in parts of ``offsets_per_file`` offsets (see ``by_day``)."""
     trigger = trigger or {"processingTime": "30 seconds"}
     if namespace:
         create_raw_tables(spark, namespace, f"{layout.root}/raw", specs)
@@ -97,7 +97,7 @@ def start_ingest(
         messages = source.stream(spark, topics=[spec.topic], max_files_per_trigger=max_files_per_trigger)
         rows = decode.to_raw_layout(decode.decode_messages(messages, spec), spec)
         writer = (
-            by_day(rows, files_per_day).writeStream.format("parquet")
+            by_day(rows, offsets_per_file).writeStream.format("parquet")
             .partitionBy(DAY_COLUMN)
             .option("path", layout.raw(spec.raw_table))
             .option("checkpointLocation", layout.checkpoint(spec.raw_table))
