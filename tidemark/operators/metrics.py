@@ -139,22 +139,19 @@ def top_products(items: DataFrame, products: DataFrame) -> DataFrame:
     ).orderBy(F.col("revenue_usd").desc_nulls_last(), F.col("product_id").asc_nulls_last())
 
 
-def deletion_impact(orders_ignoring: DataFrame, orders_applying: DataFrame) -> DataFrame:
+def deletion_impact(orders: DataFrame) -> DataFrame:
     """Per order date, the cancelled ("ghost") orders still counted when deletes
-    are ignored, and their share of the day's reported revenue."""
-    kept = orders_applying.select(F.col("id").alias("_kept_id"))
-    ghosts = orders_ignoring.join(
-        kept, orders_ignoring["id"].eqNullSafe(kept["_kept_id"]), "left_anti"
+    are ignored, and their share of the day's reported revenue.
+
+    ``orders`` says for each order whether it was cancelled (see
+    ``state.orders_with_cancellation``)."""
+    per_day = orders.groupBy(F.to_date("created_at").alias("date")).agg(
+        F.count_if("cancelled").alias("ghost_orders"),
+        F.sum(F.when(F.col("cancelled"), F.col("total_cents"))).alias("_ghost_cents"),
+        F.sum("total_cents").alias("_day_cents"),
     )
-    per_day_ghost = ghosts.groupBy(F.to_date("created_at").alias("date")).agg(
-        F.count(F.lit(1)).alias("ghost_orders"), F.sum("total_cents").alias("_ghost_cents")
-    )
-    per_day_all = orders_ignoring.groupBy(F.to_date("created_at").alias("date")).agg(
-        F.sum("total_cents").alias("_day_cents")
-    )
-    joined = per_day_ghost.join(per_day_all, on=per_day_ghost["date"].eqNullSafe(per_day_all["date"]))
-    return joined.select(
-        per_day_ghost["date"],
+    return per_day.where(F.col("ghost_orders") > 0).select(
+        "date",
         "ghost_orders",
         (F.col("_ghost_cents") / F.lit(100.0)).alias("ghost_revenue_usd"),
         F.when(F.col("_day_cents") != 0, F.col("_ghost_cents") / F.col("_day_cents")).alias(

@@ -106,6 +106,25 @@ def cleaned_orders(orders_raw: DataFrame, deletes: str = IGNORE) -> DataFrame:
     )
 
 
+def orders_with_cancellation(orders_raw: DataFrame) -> DataFrame:
+    """Current orders with deletes ignored (id, total_cents, created_at), and whether the
+    latest change of each is a delete (``cancelled``).
+
+    Both winners of an order come from one aggregation, so the log is shuffled once. The
+    greatest struct is the row that ``latest_by_key`` ranks first."""
+    kept = ["customer_id", "status", "total_cents", "created_at", "_op"]
+    is_delete = F.col("_op") == "d"
+    has_place = ~(F.col("_source_lsn").isNull() & is_delete)
+    live = F.struct("_source_lsn", "_event_ts", *kept)
+    latest = F.struct("_source_lsn", has_place.alias("_has_place"), "_event_ts", *kept)
+    winners = orders_raw.where(F.col("_op").isNotNull()).groupBy("id").agg(
+        F.max(F.when(~is_delete, live)).alias("_live"), F.max(latest).alias("_latest")
+    )
+    return winners.where(F.col("_live").isNotNull()).select(
+        "id", "_live.total_cents", "_live.created_at", (F.col("_latest._op") == "d").alias("cancelled")
+    )
+
+
 def cleaned_customers(customers_raw: DataFrame, deletes: str = IGNORE) -> DataFrame:
     """Current customers: id, name, email, city, created_at, _source_lsn, last_updated."""
     kept = ["name", "email", "city", "created_at"]

@@ -166,9 +166,7 @@ ORDER BY g.date DESC NULLS LAST
 def deletion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order date, cancelled orders that the ignore-deletes rule still counts."""
     raw = load(spark, data_dir, "orders_raw")
-    return metrics.deletion_impact(
-        state.cleaned_orders(raw), state.cleaned_orders(raw, deletes=state.APPLY)
-    )
+    return metrics.deletion_impact(state.orders_with_cancellation(raw))
 
 
 # The exact counts that the estimate is checked against.
