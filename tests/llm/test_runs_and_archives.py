@@ -104,6 +104,15 @@ def test_filters_on_headers_keep_payloads_packed(spark, tmp_path):
     assert [r["record_type"] for r in warc.read_records(file, lambda r: r["record_type"] == "revisit")] == ["revisit"]
 
 
+def test_stepped_over_records_may_end_anywhere_in_the_read_buffer():
+    payload = random.Random(1).randbytes(3000)
+    row = dict.fromkeys(warc.SCHEMA.fieldNames()) | {"record_type": "response", "payload": payload}
+    member = warc.gzip_member(warc.record_bytes(row, "2026-01-01T00:00:00Z"))
+    for size in range(len(member) - 3, len(member) + 4):
+        file = io.BufferedReader(io.BytesIO(member * 3), size)
+        assert [r["payload_bytes"] for r in warc.read_records(file, with_payload=False)] == [3000] * 3, size
+
+
 def test_archives_of_other_tools(spark, tmp_path):
     # Made-up archive in the layouts that crawlers write: plain, and one member per record.
     info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:i>\r\nContent-Length: 5\r\n\r\na: b\n\r\n\r\n"

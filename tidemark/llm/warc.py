@@ -233,8 +233,9 @@ def read_records(
     file: io.BufferedIOBase, wanted: Callable[[dict], bool] = lambda row: True, with_payload: bool = True
 ) -> Iterator[dict]:
     """The records of an archive, compressed or not, whose headers are ``wanted``."""
-    while (mark := file.peek(2)[:2]):
-        record = Member(file) if mark == b"\x1f\x8b" else Plain(file)
+    # Only one byte: that much may be left in the buffer. No plain record starts like gzip.
+    while (mark := file.peek(1)[:1]):
+        record = Member(file) if mark == b"\x1f" else Plain(file)
         fields = _headers(record.head())
         left = int(fields.get("content-length", 0))
         row: dict = {column: fields.get(field.lower()) for column, field in FIELDS.items()}
