@@ -8,6 +8,7 @@ import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck(sql: str, data_dir: str) -> list[tuple]:
@@ -28,6 +29,12 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, Row):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return {name: _norm(part) for name, part in v.items()}
+    if isinstance(v, list):
+        return [_norm(part) for part in v]
     return v
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import streams
 from tidemark.plans.common import load
 from tidemark.sources.messages import table_stream
+from tidemark.sources.tables import table_path
 from tidemark.specs import ORDER_ITEMS, ORDERS
 from tidemark.streaming import complete_orders
 
@@ -41,3 +42,15 @@ def test_batches_restarts_and_replays_change_nothing(spark, sf_small, tmp_path):
             *changes, str(tmp_path / "released"), str(tmp_path / "checkpoint"), {"availableNow": True}
         ).awaitTermination()
     assert_released(spark.read.parquet(str(tmp_path / "released")), sf_small)
+
+
+def test_orders_share_entries_of_the_state(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(complete_orders, "BUCKETS", 20, raising=False)
+    tables = {"orders_raw": ORDERS, "order_items_raw": ORDER_ITEMS}
+    changes = [table_stream(spark, table_path(sf_small, name), spec.raw_schema()) for name, spec in tables.items()]
+    query = complete_orders.start_releases(
+        *changes, str(tmp_path / "released"), str(tmp_path / "checkpoint"), {"availableNow": True}
+    )
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 20
+    assert_released(spark.read.parquet(str(tmp_path / "released")), sf_small)

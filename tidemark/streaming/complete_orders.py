@@ -2,9 +2,10 @@
 
 Orders and lines are captured by table, so either may land first. Their inserts are read
 as one stream and kept per order until the lines add up to the order's total. From then on
-only a mark stays in the state, so that replays and later changes never release an order
+only its id stays in the state, so that replays and later changes never release an order
 again. The state lies in Spark's state store, which saves only what a micro-batch
-changed, and the file sink's commit log makes every release land exactly once.
+changed, and the file sink's commit log makes every release land exactly once. Orders
+share entries of the state, so that one call of Python handles many of them.
 
 A release depends on commit times, not on batches, as long as each table's commits arrive
 in order and lines are not read behind the orders that landed after them.
@@ -23,6 +24,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions import times
 
+# Entries of the state that orders are dealt to by a hash of their id. Checkpoints depend
+# on this number.
+BUCKETS = 1 << 14
+
 # A released order as the stateful step writes it, with times in microseconds.
 _RELEASE = (
     "id bigint, customer_id bigint, total_cents bigint, created_at bigint, released_at bigint, "
@@ -81,18 +86,28 @@ def release(order_id: int, first: dict[int | None, list]) -> dict | None:
     return None
 
 
-def _on_order(
+def _on_orders(
     key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    waiting = json.loads(state.get[0]) if state.exists else []
-    if waiting is None:  # released before
-        return
-    rows = waiting + [list(json.loads(row).values()) for batch in batches for row in batch["row"]]
-    first = _first_inserts(rows)
-    found = release(int(key[0]), first)
-    state.update((json.dumps(None if found else list(first.values())),))
+    released, kept = json.loads(state.get[0]) if state.exists else ([], [])
+    before, waiting = set(released), dict(kept)
+    landed: dict[int, list[list]] = {}
+    for batch in batches:
+        for order_id, row in zip(batch["order_id"].tolist(), batch["row"], strict=True):
+            if order_id not in before:
+                landed.setdefault(order_id, []).append(list(json.loads(row).values()))
+    found = []
+    for order_id, rows in landed.items():
+        first = _first_inserts(waiting.pop(order_id, []) + rows)
+        if order := release(order_id, first):
+            found.append(json.dumps(order))
+            released.append(order_id)
+        else:
+            waiting[order_id] = list(first.values())
+    if landed:
+        state.update((json.dumps([released, list(waiting.items())]),))
     if found:
-        yield pd.DataFrame({"release": [json.dumps(found)]})
+        yield pd.DataFrame({"release": found})
 
 
 def complete_orders(orders_raw: DataFrame, order_items_raw: DataFrame) -> DataFrame:
@@ -107,8 +122,9 @@ def complete_orders(orders_raw: DataFrame, order_items_raw: DataFrame) -> DataFr
     lines = _inserts(
         order_items_raw, "order_id", F.col("id"), [F.col("product_id"), F.col("quantity"), F.col("price_cents")]
     )
-    released = orders.unionByName(lines).groupBy("order_id").applyInPandasWithState(
-        _on_order, "release string", "waiting string", "append", GroupStateTimeout.NoTimeout
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int")
+    released = orders.unionByName(lines).withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
+        _on_orders, "release string", "orders string", "append", GroupStateTimeout.NoTimeout
     )
     order = released.select(F.from_json("release", _RELEASE).alias("o")).select("o.*")
     return order.select(
