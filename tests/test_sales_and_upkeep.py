@@ -34,6 +34,14 @@ def test_matches_duckdb_sql(spark, data_root, job, sql, folder):
     assert_same_rows(found, duck(sql, data_dir))
 
 
+def test_cube_keeps_no_subtotals_per_customer(spark, data_root):
+    """Their number is a multiple of the orders, and a hash table of them fills a task's memory."""
+    plan = sales.sales_cube(spark, str(data_root / "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line.partition("Aggregate [")[2].partition("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert any("grouped_by" in keys for keys in grouped) and any("customer_id" in keys for keys in grouped)
+    assert not any("grouped_by" in keys and "customer_id" in keys for keys in grouped)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_order_documents_match_sql(spark, data_root, folder):
     rows = [(*r[:-1], [tuple(line) for line in r["lines"]]) for r in sales.order_documents(spark, str(data_root / folder)).collect()]

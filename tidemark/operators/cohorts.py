@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,8 +46,9 @@ def sales_cube(orders: DataFrame, customers: DataFrame, items: DataFrame, produc
     and status, and for every subset of these dimensions (``grouped_by``).
 
     Lines are first added up per order and category, so a row stands for one order and
-    needs no distinct count; subsets without the category start from whole orders. Sums per
-    customer come next, then the totals. The inputs are read several times, so give
+    needs no distinct count; subsets without the category start from whole orders. The
+    combinations that each customer bought in are collected per customer, so no task keeps
+    more of them at once than a customer has. The inputs are read several times, so give
     stored tables.
     """
     kinds = products.where("id is not null").select(F.col("id").alias("_product"), "category")
@@ -59,27 +61,26 @@ def sales_cube(orders: DataFrame, customers: DataFrame, items: DataFrame, produc
     )
     whole = by_kind.groupBy("order_id").agg(F.sum("units").alias("units"), F.sum("cents").alias("cents"))
     whole = whole.withColumn("category", F.lit(None).cast("string"))
-    parts = []
-    for rows, with_kind in ((by_kind, True), (whole, False)):
-        subsets = [
-            names for n in range(len(DIMENSIONS) + 1) for names in combinations(DIMENSIONS, n)
-            if ("category" in names) == with_kind
-        ]
-        types = {"month": "date"}
-        choices = F.array(*[
-            F.struct(
-                F.lit(",".join(names)).alias("grouped_by"),
-                *[(F.col(d) if d in names else F.lit(None)).cast(types.get(d, "string")).alias(d) for d in DIMENSIONS],
-            )
-            for names in subsets
-        ])
-        parts.append(rows.join(placed, "order_id").select(F.inline(choices), "customer_id", "units", "cents"))
-    keys = ["grouped_by", *DIMENSIONS]
-    buyers = parts[0].unionByName(parts[1]).groupBy(*keys, "customer_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("cents").alias("cents")
-    )
-    return buyers.groupBy(*keys).agg(
-        F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"), F.sum("units").alias("units"),
+    subsets = [names for n in range(len(DIMENSIONS) + 1) for names in combinations(DIMENSIONS, n)]
+    types = {"month": "date"}
+
+    def combination(names: tuple[str, ...], value: Callable[[str], Column] = F.col) -> Column:
+        values = [(value(d) if d in names else F.lit(None)).cast(types.get(d, "string")).alias(d) for d in DIMENSIONS]
+        return F.struct(F.lit(",".join(names)).alias("grouped_by"), *values)
+
+    def sums(rows: DataFrame, with_kind: bool) -> DataFrame:
+        choices = F.array(*[combination(names) for names in subsets if ("category" in names) == with_kind])
+        return rows.join(placed, "order_id").select(F.inline(choices), "order_id", "units", "cents")
+
+    def seen(names: tuple[str, ...]) -> Column:
+        return F.array_distinct(F.transform("bought_in", lambda row: combination(names, row.getField)))
+
+    sold = by_kind.join(placed.where("customer_id is not null"), "order_id")
+    bought_in = sold.groupBy("customer_id").agg(F.collect_set(F.struct(*DIMENSIONS)).alias("bought_in"))
+    buyers = bought_in.select(F.inline(F.concat(*[seen(names) for names in subsets])), "customer_id")
+    rows = sums(by_kind, True).unionByName(sums(whole, False)).unionByName(buyers, allowMissingColumns=True)
+    return rows.groupBy("grouped_by", *DIMENSIONS).agg(
+        F.count("order_id").alias("orders"), F.count("customer_id").alias("customers"), F.sum("units").alias("units"),
         (F.sum("cents") / F.lit(100.0)).alias("revenue_usd"),
     )
 
